@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, profiling, sales
+from tillroll.operators import cleaning, distributions, profiling, sales
 from tillroll.sources.tables import read_all, read_articles, read_customers, read_purchases
 
 # The column profiled by the value-count job unless another is asked for.
@@ -165,3 +165,47 @@ def article_price_history(spark: SparkSession, tables_dir: str, article_ids: lis
         chosen = sales.top_sellers(purchases, sales.PRICE_HISTORY_ARTICLES).select("article_id")
         return sales.article_price_history(purchases, chosen)
     return sales.article_price_history(purchases, article_ids)
+
+
+def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.price_histogram(read_purchases(spark, tables_dir))
+
+
+def low_price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.low_price_histogram(read_purchases(spark, tables_dir))
+
+
+def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.age_histogram(read_customers(spark, tables_dir))
+
+
+def age_histogram_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.age_histogram_by_group(read_customers(spark, tables_dir))
+
+
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.box_stats(read_purchases(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.price_outliers(read_purchases(spark, tables_dir))
+
+
+def monthly_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.monthly_box_stats(read_purchases(spark, tables_dir))
+
+
+def price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.price_density(read_purchases(spark, tables_dir))
+
+
+def price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.price_trend(read_purchases(spark, tables_dir))
+
+
+def discount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.discount_bands(read_purchases(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_price_quantiles(read_purchases(spark, tables_dir))
