@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.bands import age_band, band_order
-from tillroll.functions.keys import customer_key
+from tillroll.functions.bands import AGE_BANDS, age_band, age_band_sql, band_order
+from tillroll.functions.keys import customer_key, customer_key_sql
 
 # Attributes collapsed to 'other' when rare, with their rarity thresholds as
 # stated for a catalogue of REFERENCE_CATALOGUE_ROWS rows, and output names.
@@ -168,3 +168,15 @@ SELECT customer_id, coalesce(Active, 0.0) AS Active,
        CAST(CASE WHEN coalesce(club_member_status, 'N/A') = 'ON-HOLD' THEN 1 ELSE 0 END AS INTEGER) AS club_member_status_ONHOLD
 FROM customers
 """
+
+
+def _reference_sql():
+    bands = age_band_sql("age")
+    order = "CASE " + " ".join(f"WHEN ({bands}) = '{label}' THEN {i}"
+                               for i, (label, _) in enumerate(AGE_BANDS, start=1)) + " END"
+    age_sql = f"SELECT customer_id, {bands} AS age_band, CAST({order} AS INTEGER) AS band_order FROM customers"
+    key_sql = f"SELECT customer_id, {customer_key_sql('customer_id')} AS customer_key FROM customers"
+    return age_sql, key_sql
+
+
+AGE_BANDS_SQL, COMPACT_CUSTOMER_ID_SQL = _reference_sql()

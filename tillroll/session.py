@@ -8,7 +8,6 @@ gets a private folder, which is what tests and laptops use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,7 +57,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path for one run of ``job`` under the shared root."""
     root = checkpoint_root(spark)
-    path = f"{root}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
