@@ -15,11 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "tillroll", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "16g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` only applies when this call starts the JVM; in local
+    mode the driver's heap is also the executors' heap.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
