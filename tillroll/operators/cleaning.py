@@ -77,26 +77,48 @@ def collapse_rare(articles: DataFrame, attributes=RARE_ATTRIBUTES,
                          F.when(rare, F.lit(OTHER)).otherwise(F.col("value")).alias("mapped_value"))
 
 
-def apply_rare_mapping(articles: DataFrame, mapping: DataFrame, attributes=RARE_ATTRIBUTES) -> DataFrame:
-    """Add the ``modified_*`` columns by joining each attribute to its mapping.
+def frequent_levels(mapping: DataFrame, attributes=RARE_ATTRIBUTES,
+                    reference_rows: int = REFERENCE_CATALOGUE_ROWS) -> dict[str, list[str]]:
+    """The levels kept as themselves, per attribute, as a small fitted artefact.
 
-    The mapping holds one row per level, so AQE turns these joins into
-    broadcasts once the mapping's real size is known.
+    A kept level covers more than base * N / reference_rows catalogue rows,
+    so at most reference_rows / base levels per attribute can be kept: the
+    list is bounded by the thresholds, never by the catalogue's size.
     """
-    out = articles
+    bound = sum(int(reference_rows // b) + 1 for _, b, _ in attributes)
+    rows = (mapping.where(~F.col("rare")).select("attribute", "value")
+            .orderBy("attribute", "value").limit(bound + 1).collect())
+    if len(rows) > bound:
+        raise ValueError("more frequent levels than the rarity thresholds allow")
+    kept: dict[str, list[str]] = {a: [] for a, _, _ in attributes}
+    for r in rows:
+        kept.setdefault(r["attribute"], []).append(r["value"])
+    return kept
+
+
+def apply_rare_mapping(articles: DataFrame, kept: dict[str, list[str]], attributes=RARE_ATTRIBUTES) -> DataFrame:
+    """Add the ``modified_*`` columns: kept levels stay, others become 'other'.
+
+    A projection with the fitted level lists inlined, so the catalogue is
+    read once and no join or shuffle is needed.
+    """
+    cols = []
     for attr, _, out_name in attributes:
-        m = (mapping.where(F.col("attribute") == F.lit(attr))
-             .select(F.col("value").alias(attr), F.col("mapped_value").alias(out_name)))
-        out = out.join(m, attr, "left")
-    return out
+        c = F.col(attr)
+        levels = kept.get(attr, [])
+        keep = c.isin(levels) if levels else F.lit(False)
+        cols.append(F.when(c.isNull(), F.lit(None).cast("string")).when(keep, c).otherwise(F.lit(OTHER)).alias(out_name))
+    return articles.select("*", *cols)
 
 
-def prepare_articles(articles: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
+def prepare_articles(articles: DataFrame, mapping: DataFrame | None = None,
+                     kept: dict[str, list[str]] | None = None) -> DataFrame:
     """Id, perceived colour value, index group and five rare-collapsed columns."""
-    mapping = collapse_rare(articles) if mapping is None else mapping
+    if kept is None:
+        kept = frequent_levels(collapse_rare(articles) if mapping is None else mapping)
     base = articles.select("article_id", "perceived_colour_value_name", "index_group_name",
                            *[a for a, _, _ in RARE_ATTRIBUTES])
-    mapped = apply_rare_mapping(base, mapping)
+    mapped = apply_rare_mapping(base, kept)
     return mapped.select("article_id", "perceived_colour_value_name", "index_group_name",
                          *[o for _, _, o in RARE_ATTRIBUTES])
 
