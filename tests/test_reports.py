@@ -49,3 +49,12 @@ def test_recommendations_beat_popularity_on_held_out_week(spark, data_root):
     baseline = truth.join(popular.select("article_id"), "article_id").count()
     assert buyers.count() > 0
     assert hits >= baseline
+
+
+def test_backtest_reports_both_methods(spark, data_root):
+    rows = {r["method"]: r for r in reports.recommendation_backtest(spark, f"{data_root}/sf0.1").collect()}
+    assert set(rows) == {"recommender", "best_sellers"}
+    for r in rows.values():
+        assert r["buyers"] > 0 and 0 <= r["precision"] <= 1 and 0 <= r["recall"] <= 1
+        assert r["recommended"] == 12 * 20000
+    assert rows["recommender"]["hits"] >= rows["best_sellers"]["hits"]

@@ -82,13 +82,11 @@ def test_enriched_and_compact(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     con = duck(tables)
     enriched = TJ.enriched_purchases(spark, tables)
-    expected = con.execute(f"""SELECT count(*) FROM ({validation.VALID_PURCHASES_SQL}) v
-        JOIN articles a USING (article_id) JOIN customers c USING (customer_id)""").fetchall()[0][0]
-    assert enriched.count() == expected
     assert len(enriched.columns) == 35
+    assert_same_rows(enriched, con, TJ.ENRICHED_PURCHASES_SQL)
     compact = TJ.compact_purchases(spark, tables)
     assert [f.dataType.simpleString() for f in compact.schema.fields] == ["date", "bigint", "int", "double", "int"]
-    assert compact.count() == con.execute(f"SELECT count(*) FROM ({validation.VALID_PURCHASES_SQL})").fetchall()[0][0]
+    assert_same_rows(compact, con, TJ.COMPACT_PURCHASES_SQL)
 
 
 def test_compact_keys_and_collision(spark, data_root):

@@ -191,3 +191,40 @@ def recommend_next_week(purchases: DataFrame, articles: DataFrame, customers: Da
 def next_week_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_next_week(read_purchases(spark, tables_dir), read_articles(spark, tables_dir),
                                read_customers(spark, tables_dir))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
+    """Replay the recommender a week before the log ends and score that week.
+
+    Recommendations are built from rows dated up to ``last_day - 7`` only and
+    compared with the distinct (customer, article) pairs bought in the final
+    seven days.  The same is done for a baseline giving every customer the
+    previous week's k best sellers.  One row per method: buyers in the held-out
+    week, recommended pairs, hits, precision (hits / recommended pairs) and
+    recall (hits / bought pairs).
+    """
+    purchases = read_purchases(spark, tables_dir)
+    articles, customers = read_articles(spark, tables_dir), read_customers(spark, tables_dir)
+    valid = valid_purchases(purchases)
+    last = valid.select(F.max("t_dat")).scalar()
+    cut = F.date_sub(last, 7)
+    day = F.call_function("try_to_date", F.col("t_dat"), F.lit("yyyy-MM-dd"))
+    history = purchases.where(day.isNull() | (day <= cut))
+    truth = valid.where(F.col("t_dat") > cut).select("customer_id", "article_id").distinct()
+    recs = recommend_next_week(history, articles, customers, as_of=cut, k=k).select("customer_id", "article_id")
+    last_week = valid.where((F.col("t_dat") <= cut) & (F.col("t_dat") > F.date_sub(cut, 7)))
+    top = (last_week.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), "article_id").limit(k))
+    top_list = top.agg(F.collect_list("article_id").alias("a")).scalar()
+    baseline = customers.select("customer_id").distinct().select("customer_id", F.explode(top_list).alias("article_id"))
+    buyers = truth.select(F.count_distinct("customer_id")).scalar()
+    bought = truth.select(F.count(F.lit(1))).scalar()
+
+    def score(method: str, pairs: DataFrame) -> DataFrame:
+        hits = pairs.join(truth, ["customer_id", "article_id"], "left_semi").select(F.count(F.lit(1))).scalar()
+        return pairs.agg(F.count(F.lit(1)).alias("recommended")).select(
+            F.lit(method).alias("method"), buyers.alias("buyers"), F.col("recommended"),
+            hits.alias("hits"), F.try_divide(hits.cast("double"), F.col("recommended")).alias("precision"),
+            F.try_divide(hits.cast("double"), bought).alias("recall"))
+
+    return score("recommender", recs).unionByName(score("best_sellers", baseline))

@@ -66,3 +66,25 @@ def compact_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     compact.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
+
+
+def _reference_sql():
+    from tillroll.functions.keys import customer_key_sql
+    from tillroll.sources.tables import ARTICLES_SCHEMA, CUSTOMERS_SCHEMA
+
+    art = ", ".join(f"a.{c}" for c in ARTICLES_SCHEMA.fieldNames() if c != "article_id")
+    cust = ", ".join(f"c.{c}" for c in CUSTOMERS_SCHEMA.fieldNames() if c != "customer_id")
+    enriched = f"""
+SELECT v.t_dat, v.customer_id, v.article_id, v.price, v.sales_channel_id, {art}, {cust}
+FROM ({validation.VALID_PURCHASES_SQL}) v JOIN articles a ON a.article_id = v.article_id
+JOIN customers c ON c.customer_id = v.customer_id
+"""
+    compact = f"""
+SELECT t_dat, {customer_key_sql('customer_id')} AS customer_key, CAST(article_id AS INTEGER) AS article_id,
+       price, sales_channel_id
+FROM ({validation.VALID_PURCHASES_SQL})
+"""
+    return enriched, compact
+
+
+ENRICHED_PURCHASES_SQL, COMPACT_PURCHASES_SQL = _reference_sql()

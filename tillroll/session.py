@@ -64,3 +64,34 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path for one run of ``job`` under the shared root."""
     root = checkpoint_root(spark)
     return f"{root}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tillroll`` importable by Python workers (once per context).
+
+    Jobs that run Python inside tasks (``mapInPandas``) pickle references to
+    this package; workers started elsewhere than the driver's working folder
+    could not import it.  The package is zipped and added with ``addPyFile``,
+    the same mechanism as ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tillroll-pkg-")
+    archive = os.path.join(folder, "tillroll.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
