@@ -74,24 +74,33 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python inside tasks (``mapInPandas``) pickle references to
     this package; workers started elsewhere than the driver's working folder
-    could not import it.  The package is zipped and added with ``addPyFile``,
-    the same mechanism as ``--py-files``.
+    could not import it.  The package is zipped in memory, written to the
+    shared checkpoint folder and added with ``addPyFile`` (the mechanism
+    behind ``--py-files``).
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="tillroll-pkg-")
-    archive = os.path.join(folder, "tillroll.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
+    target = f"{fresh_dir(spark, 'package')}/tillroll.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
