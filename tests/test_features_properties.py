@@ -87,3 +87,12 @@ def test_sample_pivot_frequencies(spark):
     got = features.sample_pivot(joined, cutoff="2020-09-15", seed=3)
     share = got.where(F.col("pivot") == F.lit(dt.date(2020, 1, 1))).count() / 1200
     assert abs(share - 0.75) < 0.05
+
+
+def test_exact_split_has_exact_share(built):
+    split = features.train_val_split(built.assembled, exact=True)
+    n = split.count()
+    v = split.where("split = 'validation'").count()
+    assert v == int(0.2 * n + 0.5)
+    again = features.train_val_split(built.assembled.repartition(3), exact=True)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))

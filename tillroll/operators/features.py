@@ -13,6 +13,7 @@ to the driver, because they fix the feature layout.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -290,11 +291,26 @@ def assemble_features(examples: DataFrame, customer_block: DataFrame, article_bl
                     "customer_features", "article_features"))
 
 
-def train_val_split(examples: DataFrame, seed: int = SEED, share: float = VALIDATION_SHARE) -> DataFrame:
-    """Each example independently to 'validation' with probability ``share``."""
+def train_val_split(examples: DataFrame, seed: int = SEED, share: float = VALIDATION_SHARE,
+                    exact: bool = False) -> DataFrame:
+    """Assign each example to 'train' or 'validation' from a hash of its key.
+
+    By default each example goes to validation independently with
+    probability ``share``.  With ``exact=True`` the validation part is a
+    simple random sample of exactly round(share * n) examples: examples are
+    ranked by the same hash (a distributed ranking) and the lowest ranks go
+    to validation.  Both depend only on the seed and the keys.
+    """
     u = fast_uniform(seed, F.col("customer_id"), F.col("example_no"))
-    return examples.select("customer_id", "example_no",
-                           F.when(u < F.lit(share), F.lit("validation")).otherwise(F.lit("train")).alias("split"))
+    keyed = examples.select("customer_id", "example_no", u.alias("_u"))
+    if not exact:
+        return keyed.select("customer_id", "example_no",
+                            F.when(F.col("_u") < F.lit(share), F.lit("validation")).otherwise(F.lit("train")).alias("split"))
+    n = keyed.count()
+    quota = int(math.floor(share * n + 0.5))
+    ranked = rank_rows(keyed, [F.asc("_u"), F.asc("customer_id"), F.asc("example_no")], "_r")
+    return ranked.select("customer_id", "example_no",
+                         F.when(F.col("_r") <= F.lit(quota), F.lit("validation")).otherwise(F.lit("train")).alias("split"))
 
 
 def feature_width(vocab_size: int) -> int:

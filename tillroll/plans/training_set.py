@@ -65,7 +65,8 @@ def prepared_tables(spark: SparkSession, tables_dir: str, cutoff: str = features
 
 
 def build_training_set(spark: SparkSession, tables_dir: str, cutoff: str = features.CUTOFF,
-                       seed: int = features.SEED, stop_after: str | None = None) -> TrainingSet:
+                       seed: int = features.SEED, stop_after: str | None = None,
+                       exact_split: bool = False) -> TrainingSet:
     (articles, _customers, purchases, mapping, mean, prepared_articles,
      prepared_customers, prepared) = prepared_tables(spark, tables_dir, cutoff, seed)
     ts = TrainingSet(mapping, mean, prepared_articles, prepared_customers, prepared)
@@ -81,7 +82,7 @@ def build_training_set(spark: SparkSession, tables_dir: str, cutoff: str = featu
     customer_block = features.customer_blocks(prepared, prepared_customers, ts.vocabulary)
     article_block = features.article_blocks(prepared_articles, ts.target_vocabulary)
     ts.assembled = features.assemble_features(ts.examples, customer_block, article_block)
-    ts.split = features.train_val_split(ts.assembled, seed)
+    ts.split = features.train_val_split(ts.assembled, seed, exact=exact_split)
     return ts
 
 
