@@ -86,14 +86,16 @@ def build_training_set(spark: SparkSession, tables_dir: str, cutoff: str = featu
     return ts
 
 
-def write_training_set(spark: SparkSession, ts: TrainingSet, out_dir: str | None = None) -> str:
+def write_training_set(spark: SparkSession, ts: TrainingSet, out_dir: str | None = None,
+                       overwrite: bool = False) -> str:
     """Write the assembled, split examples and the artefacts for model fitting."""
     out_dir = out_dir or fresh_dir(spark, "training_set")
+    mode = "overwrite" if overwrite else "errorifexists"
     table = ts.assembled.join(ts.split, ["customer_id", "example_no"])
-    table.write.mode("errorifexists").parquet(f"{out_dir}/examples")
-    ts.rare_mapping.write.mode("errorifexists").parquet(f"{out_dir}/rare_levels")
+    table.write.mode(mode).parquet(f"{out_dir}/examples")
+    ts.rare_mapping.write.mode(mode).parquet(f"{out_dir}/rare_levels")
     spark.createDataFrame([(json.dumps(ts.artefacts()),)], "artefacts string").coalesce(1).write.mode(
-        "errorifexists").text(f"{out_dir}/artefacts")
+        mode).text(f"{out_dir}/artefacts")
     return out_dir
 
 
