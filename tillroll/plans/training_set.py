@@ -129,17 +129,13 @@ def target_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _profile_inputs(spark: SparkSession, tables_dir: str):
-    prepared = prepare_transactions(spark, tables_dir).checkpoint(eager=True) if _can_checkpoint(spark) \
-        else prepare_transactions(spark, tables_dir)
+    """Prepared purchases (checkpointed: they feed the vocabulary and the profile) and the vocabulary."""
+    checkpoint_root(spark)
+    prepared = prepare_transactions(spark, tables_dir).checkpoint(eager=True)
     vocab = features.collect_vocabulary(features.feature_vocabulary(prepared))
     return prepared, vocab
 
 
-def _can_checkpoint(spark: SparkSession) -> bool:
-    checkpoint_root(spark)
-    return True
-
-
 def history_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared, vocab = _profile_inputs(spark, tables_dir)
     return features.history_profile(prepared, vocab)
