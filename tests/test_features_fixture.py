@@ -11,7 +11,7 @@ SECTION_ONLY = [("section_name", 2, "modified_section_name")]
 
 def fixture_mapping(articles):
     """Section rarity at threshold 2; the other attributes at their defaults."""
-    section = cleaning.collapse_rare(articles, SECTION_ONLY, reference_rows=8)
+    section = cleaning.collapse_rare(articles, SECTION_ONLY, base_rows=8)
     others = cleaning.collapse_rare(articles).where(F.col("attribute") != "section_name")
     return section.unionByName(others)
 
@@ -35,7 +35,7 @@ def prepared(spark, tables):
 def test_collapse_rare_section(tables):
     articles, _, _ = tables
     got = {r["value"]: (r["articles"], r["mapped_value"])
-           for r in cleaning.collapse_rare(articles, SECTION_ONLY, reference_rows=8).collect()}
+           for r in cleaning.collapse_rare(articles, SECTION_ONLY, base_rows=8).collect()}
     assert got == {"Basics": (3, "Basics"), "Denim": (2, "other"), "Swim": (2, "other")}
 
 

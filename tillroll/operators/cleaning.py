@@ -15,7 +15,7 @@ from tillroll.functions.bands import AGE_BANDS, age_band, age_band_sql, band_ord
 from tillroll.functions.keys import customer_key, customer_key_sql
 
 # Attributes collapsed to 'other' when rare, with their rarity thresholds as
-# stated for a catalogue of REFERENCE_CATALOGUE_ROWS rows, and output names.
+# stated for a catalogue of BASE_CATALOGUE_ROWS rows, and output names.
 RARE_ATTRIBUTES = [
     ("graphical_appearance_name", 2000, "modified_graphical_appearance_name"),
     ("product_group_name", 2000, "modified_product_group_name"),
@@ -23,7 +23,7 @@ RARE_ATTRIBUTES = [
     ("garment_group_name", 4874, "modified_garment_group_name"),
     ("product_type_name", 1320, "modified_product_type"),
 ]
-REFERENCE_CATALOGUE_ROWS = 105_542
+BASE_CATALOGUE_ROWS = 105_542
 OTHER = "other"
 
 # Club status values and the indicator column each one sets.
@@ -60,10 +60,10 @@ def age_bands(customers: DataFrame) -> DataFrame:
 
 
 def collapse_rare(articles: DataFrame, attributes=RARE_ATTRIBUTES,
-                  reference_rows: int = REFERENCE_CATALOGUE_ROWS) -> DataFrame:
+                  base_rows: int = BASE_CATALOGUE_ROWS) -> DataFrame:
     """Per attribute and value: catalogue rows, rarity and the mapped value.
 
-    Thresholds scale with the catalogue: base * N / reference_rows, inclusive.
+    Thresholds scale with the catalogue: base * N / base_rows, inclusive.
     """
     names = [a for a, _, _ in attributes]
     total = articles.select(F.count(F.lit(1))).scalar()
@@ -71,21 +71,21 @@ def collapse_rare(articles: DataFrame, attributes=RARE_ATTRIBUTES,
     long = articles.select(*names).unpivot([], names, "attribute", "value")
     counts = (long.where(F.col("value").isNotNull()).groupBy("attribute", "value")
               .agg(F.count(F.lit(1)).alias("articles")))
-    threshold = base[F.col("attribute")] * total / F.lit(float(reference_rows))
+    threshold = base[F.col("attribute")] * total / F.lit(float(base_rows))
     rare = F.col("articles") <= threshold
     return counts.select("attribute", "value", "articles", rare.alias("rare"),
                          F.when(rare, F.lit(OTHER)).otherwise(F.col("value")).alias("mapped_value"))
 
 
 def frequent_levels(mapping: DataFrame, attributes=RARE_ATTRIBUTES,
-                    reference_rows: int = REFERENCE_CATALOGUE_ROWS) -> dict[str, list[str]]:
+                    base_rows: int = BASE_CATALOGUE_ROWS) -> dict[str, list[str]]:
     """The levels kept as themselves, per attribute, as a small fitted artefact.
 
-    A kept level covers more than base * N / reference_rows catalogue rows,
-    so at most reference_rows / base levels per attribute can be kept: the
+    A kept level covers more than base * N / base_rows catalogue rows,
+    so at most base_rows / base levels per attribute can be kept: the
     list is bounded by the thresholds, never by the catalogue's size.
     """
-    bound = sum(int(reference_rows // b) + 1 for _, b, _ in attributes)
+    bound = sum(int(base_rows // b) + 1 for _, b, _ in attributes)
     rows = (mapping.where(~F.col("rare")).select("attribute", "value")
             .orderBy("attribute", "value").limit(bound + 1).collect())
     if len(rows) > bound:
