@@ -89,3 +89,21 @@ def test_upserts_ignore_replayed_batches_and_order(spark, data_root):
     assert_same_rows(sold.current(), con, sales.SOLD_QUANTITY_SQL, ["article_id"])
     assert_same_rows(act.current(), con, upserts.CUSTOMER_ACTIVITY_SQL, ["customer_id"])
     assert sold.current().agg(F.sum("sold_qty")).first()[0] == purchases.count()
+
+
+def test_daily_counts_stream_keeps_very_late_rows(spark):
+    """Made-up files: a row for a day 200 days before the rows already seen still counts."""
+    source = fresh_dir(spark, "late_arrivals")
+    table_dir, ckpt = fresh_dir(spark, "late_daily"), fresh_dir(spark, "late_ckpt")
+    schema = "t_dat string, customer_id string, article_id long, price double, sales_channel_id int"
+    spark.createDataFrame([("2020-09-01", "c", 1, 0.1, 1)] * 3, schema).coalesce(1).write.parquet(f"{source}/a")
+    root = source.replace("file:", "")
+    first = [f for f in os.listdir(f"{root}/a") if f.endswith(".parquet")][0]
+    shutil.copy(f"{root}/a/{first}", f"{root}/first.parquet")
+    ingest.stream_daily_counts(spark, source, table_dir, ckpt, file_glob="*.parquet")
+    spark.createDataFrame([("2020-02-14", "c", 1, 0.1, 1)], schema).coalesce(1).write.parquet(f"{source}/b")
+    second = [f for f in os.listdir(f"{root}/b") if f.endswith(".parquet")][0]
+    shutil.copy(f"{root}/b/{second}", f"{root}/second.parquet")
+    ingest.stream_daily_counts(spark, source, table_dir, ckpt, file_glob="*.parquet")
+    got = {str(r["t_dat"]): r["purchases"] for r in ingest.daily_table(spark, table_dir).current().collect()}
+    assert got == {"2020-09-01": 3, "2020-02-14": 1}

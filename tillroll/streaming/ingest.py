@@ -5,9 +5,11 @@
   Each batch writes into folders named by its batch id with overwrite, so a
   batch replayed after a failure replaces its own output: with the stream's
   checkpoint this gives exactly-once results.
-* ``stream_daily_counts``: a watermarked streaming count per purchase day
-  (rows up to 30 days late still count) whose updated days are merged into a
-  versioned per-day table once per micro-batch.
+* ``stream_daily_counts``: each micro-batch's valid rows are counted per
+  purchase day and added into a versioned per-day table, keyed by the batch
+  id so a replayed batch is skipped.  No watermark is needed because the
+  running counts live in the table, not in streaming state, so a row counts
+  on its own day however late it arrives.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from tillroll.sources.tables import PURCHASES_SCHEMA
 from tillroll.sources.validation import PURCHASE_COLUMNS, with_reason
 from tillroll.streaming.versioned import VersionedTable
 
-LATE_DAYS = 31
 DAILY_SCHEMA = "t_dat date, month date, purchases bigint"
 
 
@@ -66,25 +67,20 @@ def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_table(spark: SparkSession, table_dir: str) -> VersionedTable:
     return VersionedTable(spark, table_dir, DAILY_SCHEMA, ["t_dat"],
-                          {"month": lambda o, n: n, "purchases": lambda o, n: n})
+                          {"month": lambda o, n: o, "purchases": lambda o, n: o + n})
 
 
 def stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                        file_glob: str | None = None, files_per_batch: int | None = None,
-                        late_days: int = LATE_DAYS) -> None:
+                        file_glob: str | None = None, files_per_batch: int | None = None) -> None:
     """Keep per-day purchase counts current as files arrive (resumable)."""
     stream = purchase_stream(spark, source_dir, file_glob, files_per_batch)
-    days = (stream.select(valid_day("t_dat").alias("t_dat")).where(F.col("t_dat").isNotNull())
-            .withColumn("event_time", F.col("t_dat").cast("timestamp"))
-            .withWatermark("event_time", f"{late_days} days"))
-    counts = days.groupBy("t_dat").agg(F.count(F.lit(1)).alias("purchases"))
     table = daily_table(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("t_dat", F.trunc("t_dat", "month").alias("month"),
-                               F.col("purchases").cast("long").alias("purchases"))
-        table.merge(updated, str(batch_id))
+        days = batch.select(valid_day("t_dat").alias("t_dat")).where(F.col("t_dat").isNotNull())
+        counts = days.groupBy("t_dat").agg(F.count(F.lit(1)).cast("long").alias("purchases"))
+        table.merge(counts.select("t_dat", F.trunc("t_dat", "month").alias("month"), "purchases"), str(batch_id))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (stream.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
