@@ -96,3 +96,16 @@ def test_exact_split_has_exact_share(built):
     assert v == int(0.2 * n + 0.5)
     again = features.train_val_split(built.assembled.repartition(3), exact=True)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_example_numbering_matches_brute_force(built):
+    pos = built.positives.toPandas().sort_values(["customer_id", "t_dat", "article_id"], kind="stable")
+    neg = built.negatives.toPandas().sort_values(["customer_id", "article_id"], kind="stable")
+    expected = []
+    for cid, grp in pos.groupby("customer_id"):
+        arts = list(grp["article_id"])
+        expected += [(cid, i + 1, a, 1) for i, a in enumerate(arts)]
+        negs = list(neg.loc[neg["customer_id"] == cid, "article_id"])
+        expected += [(cid, len(arts) + j + 1, a, 0) for j, a in enumerate(negs)]
+    got = [(r["customer_id"], r["example_no"], r["article_id"], r["label"]) for r in built.examples.collect()]
+    assert sorted(got) == sorted(expected)

@@ -248,11 +248,20 @@ def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataF
 
 
 def labelled_examples(positives: DataFrame, negatives: DataFrame) -> DataFrame:
-    """Positives (by day, then article) then negatives (by article), numbered."""
-    pos_w = Window.partitionBy("customer_id").orderBy("t_dat", "article_id")
-    pos = positives.select("customer_id", "pivot", "article_id", "label",
-                           F.row_number().over(pos_w).alias("example_no"))
-    k = positives.groupBy("customer_id", "pivot").agg(F.count(F.lit(1)).alias("_k"))
+    """Positives (by day, then article) then negatives (by article), numbered.
+
+    Identical positive rows are counted per (customer, day, article) first;
+    a running sum over those groups gives each group its first number and the
+    group expands into its copies.  The per-customer ordering therefore sorts
+    distinct (day, article) pairs, never raw repeated rows.
+    """
+    groups = positives.groupBy("customer_id", "pivot", "t_dat", "article_id").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("customer_id").orderBy("t_dat", "article_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = groups.select("customer_id", "pivot", "article_id", "_c", F.sum("_c").over(running).alias("_end"))
+    pos = numbered.select("customer_id", "pivot", "article_id", F.lit(1).alias("label"),
+                          F.explode(F.sequence(F.col("_end") - F.col("_c") + 1, F.col("_end"))).alias("example_no"))
+    k = groups.groupBy("customer_id", "pivot").agg(F.sum("_c").alias("_k"))
     neg_w = Window.partitionBy("customer_id").orderBy("article_id")
     neg = (negatives.join(k, "customer_id")
            .select("customer_id", "pivot", "article_id", "label",
