@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.days import day_valid_sql, epoch_seconds, valid_day
 from tillroll.functions.numeric import cents, cents_sql, percent, shop_price
 from tillroll.operators.cleaning import clean_customers
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.sales import daily_counts
 
 PRICE_BINS = 50
@@ -96,8 +97,7 @@ def age_histogram_by_group(customers: DataFrame) -> DataFrame:
 
 
 def _fences(values: DataFrame, column: str):
-    q = values.select(F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).scalar()
-    q1, med, q3 = q[0], q[1], q[2]
+    q1, med, q3 = exact_quantiles(values, column, [0.25, 0.5, 0.75])
     iqr = q3 - q1
     return q1, med, q3, iqr, q1 - F.lit(WHISKER) * iqr, q3 + F.lit(WHISKER) * iqr
 

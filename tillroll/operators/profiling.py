@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import percent
 from tillroll.operators.cleaning import clean_customers
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import rank_rows
 from tillroll.sources.tables import SCHEMAS, TABLE_ORDER
 
@@ -148,12 +149,12 @@ def describe_numeric(purchases: DataFrame, columns=("article_id", "price", "sale
     frames = []
     for c in columns:
         x = F.col(c).cast("double")
+        q1, q2, q3 = exact_quantiles(purchases, c, [0.25, 0.5, 0.75])
         frames.append(purchases.agg(
             F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-            F.max(x).alias("max")).select(
+            F.min(x).alias("min"), F.max(x).alias("max")).select(
             F.lit(c).alias("column_name"), F.col("count").cast("long").alias("count"), "mean", "std", "min",
-            F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
+            q1.alias("p25"), q2.alias("p50"), q3.alias("p75"), "max"))
     return _union(frames)
 
 

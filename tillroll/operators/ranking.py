@@ -30,3 +30,23 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
     return (ordered.join(F.broadcast(offsets.select("_part", "_first", "_before")), "_part")
             .withColumn(name, (F.col("_before") + F.col("_mono") - F.col("_first") + 1).cast("long"))
             .drop("_part", "_mono", "_first", "_before"))
+
+
+def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "running",
+                  max_single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add the running sum of ``weight`` along a total ``order`` (inclusive).
+
+    Below the row bound a single-task window is used; above it the rows are
+    range-partitioned in order, summed per partition, and each partition adds
+    the totals of the partitions before it.
+    """
+    if df.count() <= max_single_task_rows:
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(weight).over(w))
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ordered.groupBy("_part").agg(F.sum(weight).alias("_s"))
+    offsets = sizes.withColumn("_before", F.coalesce(
+        F.sum("_s").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ordered.join(F.broadcast(offsets.select("_part", "_before")), "_part")
+            .withColumn(name, F.col("_before") + F.sum(weight).over(within)).drop("_part", "_before"))

@@ -16,6 +16,7 @@ from tillroll.functions.days import day_valid_sql, valid_day
 from tillroll.functions.keys import article_code
 from tillroll.functions.numeric import cents, cents_sql, percent, shop_price
 from tillroll.operators.cleaning import union_all
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.sources.validation import valid_purchases
 
 TOP_SELLERS = 150
@@ -37,11 +38,11 @@ def customer_purchase_counts(purchases: DataFrame) -> DataFrame:
 
 def summary_stats(df: DataFrame, column: str, count_name: str) -> DataFrame:
     x = F.col(column).cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    q1, q2, q3 = exact_quantiles(df, column, [0.25, 0.5, 0.75])
     return df.agg(F.count(x).alias(count_name), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                  F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max")).select(
-        F.col(count_name).cast("long"), "mean", "std", "min", F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+                  F.min(x).alias("min"), F.max(x).alias("max")).select(
+        F.col(count_name).cast("long"), "mean", "std", "min", q1.alias("p25"), q2.alias("p50"), q3.alias("p75"),
+        "max")
 
 
 def sold_quantity_summary(purchases: DataFrame) -> DataFrame:
