@@ -59,3 +59,13 @@ def test_valid_purchases_sql(spark, data_root):
     from tillroll.sources.tables import read_purchases
     df = validation.valid_purchases(read_purchases(spark, tables))
     assert_same_rows(df, duck(tables), validation.VALID_PURCHASES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_bound(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    exact = {(r[0], r[1]): r[2] for r in profiles.distinct_counts(spark, tables).collect()}
+    approx = {(r[0], r[1]): r[2] for r in profiles.approx_distinct_counts(spark, tables).collect()}
+    assert exact.keys() == approx.keys() and len(exact) == 37
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= max(1, 0.05 * n), (key, n, approx[key])
