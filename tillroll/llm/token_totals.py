@@ -21,7 +21,7 @@ from tillroll.session import ship_package
 
 # How the byte-level vocabularies split a text before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_SPACE = re.compile("[\t-\r \x85\xa0  -     　]{1000,}")
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
