@@ -40,3 +40,11 @@ def test_approx_quantiles_rank_error(spark, data_root):
     for q, p in zip(got["quantile"], got["price"]):
         assert (prices < p).sum() <= (q + 0.01) * n
         assert (prices <= p).sum() >= (q - 0.01) * n
+
+
+def test_markdown_rungs_round_exact_halves_to_even(spark):
+    # 25% off 7.14 is 5.355, a half that rounds to the even cent above.
+    rows = [(1, 7.14 / 590), (1, 5.36 / 590)]
+    got = {r["discount_pct"]: r["rung_price"] for r in
+           D.discount_bands(spark.createDataFrame(rows, "article_id long, price double")).collect()}
+    assert got == {0: 7.14, 25: 5.36}

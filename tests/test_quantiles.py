@@ -19,11 +19,10 @@ def test_empty_gives_null(spark):
     assert spark.range(1).select(*quantiles.exact_quantiles(df, "x", [0.5])).first()[0] is None
 
 
-def test_distributed_path_matches_numpy(spark, monkeypatch):
+def test_distributed_path_matches_numpy(spark):
     rng = np.random.default_rng(4)
     values = rng.integers(0, 400, 6000).astype(float)
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
     original = ranking.running_total
 
     def forced(df_, order, weight, name="running", max_single_task_rows=10):

@@ -107,3 +107,10 @@ def test_daily_counts_stream_keeps_very_late_rows(spark):
     ingest.stream_daily_counts(spark, source, table_dir, ckpt, file_glob="*.parquet")
     got = {str(r["t_dat"]): r["purchases"] for r in ingest.daily_table(spark, table_dir).current().collect()}
     assert got == {"2020-09-01": 3, "2020-02-14": 1}
+
+
+def test_stream_jobs_read_a_table_of_part_files(spark, sf0001):
+    folder = fresh_dir(spark, "parts")
+    read_purchases(spark, sf0001).repartition(5).write.parquet(f"{folder}/purchases.parquet")
+    assert_same_rows(streams.daily_counts_stream(spark, folder), duck(sf0001), sales.DAILY_COUNTS_SQL, ["t_dat"])
+    assert_same_rows(streams.purchase_stream_ingest(spark, folder), duck(sf0001), VALID_PURCHASES_SQL)

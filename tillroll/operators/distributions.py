@@ -207,9 +207,12 @@ def discount_bands(purchases: DataFrame) -> DataFrame:
         return F.round(c * F.lit(100.0)).cast("long")
 
     def rung(i):
-        price = cents(F.col("top") - F.col("top") * i / F.lit(100.0))
-        return F.struct(F.abs(in_cents(price) - in_cents(F.col("shop_price"))).alias("d"), i.alias("i"),
-                        price.alias("rung_price"))
+        # In hundredths of a cent the markdown is exact, so halves are seen as halves.
+        exact = in_cents(F.col("top")) * (100 - i)
+        whole, rest = F.floor(exact / 100), exact % 100
+        price = whole + F.when((rest > 50) | ((rest == 50) & (whole % 2 == 1)), 1).otherwise(0)
+        return F.struct(F.abs(price - in_cents(F.col("shop_price"))).alias("d"), i.alias("i"),
+                        (price / F.lit(100.0)).alias("rung_price"))
 
     placed = with_top.select("article_id", "c", F.array_min(F.transform(steps, rung)).alias("n"))
     return placed.groupBy("article_id", F.col("n.i").cast("int").alias("discount_pct"),
@@ -332,7 +335,7 @@ DISCOUNT_BANDS_SQL = f"""
 WITH p AS (SELECT article_id, {cents_sql('price * 590')} AS shop_price, count(*) AS c FROM purchases
            WHERE price IS NOT NULL GROUP BY 1, 2),
 t AS (SELECT article_id, max(shop_price) AS top FROM p GROUP BY 1),
-r AS (SELECT t.article_id, i.i, {cents_sql('t.top - t.top * i.i / 100.0')} AS rung_price
+r AS (SELECT t.article_id, i.i, {cents_sql('CAST(t.top AS DECIMAL(18, 2)) * (100 - i.i) / 100')} AS rung_price
       FROM t CROSS JOIN (SELECT unnest(range(0, {DISCOUNT_MAX + 1}, {DISCOUNT_STEP})) AS i) i),
 m AS (SELECT p.article_id, p.shop_price, p.c, r.i, r.rung_price,
              row_number() OVER (PARTITION BY p.article_id, p.shop_price

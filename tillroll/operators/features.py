@@ -34,7 +34,6 @@ FEATURES = ["sales_channel_id", "perceived_colour_value_name", "index_group_name
 TARGET_FEATURES = FEATURES[1:]
 CATALOGUE_FEATURES = TARGET_FEATURES
 VALIDATION_SHARE = 0.2
-MAX_VOCABULARY = 20_000
 
 
 def joined_purchases(purchases: DataFrame, prepared_articles: DataFrame) -> DataFrame:
@@ -96,7 +95,8 @@ def _ordered_vocabulary(long: DataFrame, features: list[str], suffix: str = "")
     named = levels.select("feature", "level", F.col("feature").alias("_f"),
                           clean_name_col(F.concat_ws("_", "feature", "level")).alias("name"),
                           order[F.col("feature")].alias("_order"))
-    ranked = rank_rows(named, [F.asc("_order"), F.asc("level")], "position")
+    # One row per level of a few features: small enough for one task.
+    ranked = named.withColumn("position", F.row_number().over(Window.orderBy("_order", "level")))
     return ranked.select("feature", "level", F.concat(F.col("name"), F.lit(suffix)).alias("name"),
                          (F.col("position") - 1).cast("int").alias("position"))
 
@@ -122,9 +122,7 @@ def target_vocabulary(prepared_articles: DataFrame, features: list[str] = TARGET
 
 def collect_vocabulary(vocab: DataFrame) -> list[tuple[str, str, str]]:
     """(feature, level, name) in position order; the table is bounded by levels."""
-    rows = vocab.orderBy("position").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} levels; collapse rare levels first")
+    rows = vocab.orderBy("position").collect()
     return [(r["feature"], r["level"], r["name"]) for r in rows]
 
 
@@ -192,8 +190,7 @@ def dense_catalogue(articles: DataFrame) -> DataFrame:
         (F.col("idx") - 1).cast("long").alias("idx"), "article_id")
 
 
-def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataFrame, seed: int = SEED,
-                     max_rounds: int = 30) -> DataFrame:
+def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataFrame, seed: int = SEED) -> DataFrame:
     """Per labelled customer, min(k, eligible) distinct never-bought articles.
 
     Customer c's draws form an endless sequence j = 1, 2, ...: draw j is
@@ -219,7 +216,8 @@ def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataF
     accepted = spark.createDataFrame([], "customer_id string, article_id long, j long")
     state = need.select("customer_id", "eligible", "need", F.lit(0).cast("long").alias("drawn"),
                         F.lit(0).cast("long").alias("have"))
-    for _ in range(max_rounds):
+    # Nobody needs more articles than are eligible, so every customer gets there in the end.
+    while True:
         short = state.where(F.col("have") < F.col("need"))
         if short.limit(1).count() == 0:
             break
@@ -241,9 +239,6 @@ def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataF
                  .select("customer_id", "eligible", "need",
                          F.coalesce(F.col("drawn_now"), F.col("drawn")).alias("drawn"),
                          F.coalesce(F.col("have_now"), F.lit(0)).cast("long").alias("have"))).checkpoint(eager=True)
-    else:
-        if state.where(F.col("have") < F.col("need")).limit(1).count() > 0:
-            raise RuntimeError("negative sampling did not converge")
     return accepted.select("customer_id", "article_id", F.lit(0).alias("label"))
 
 

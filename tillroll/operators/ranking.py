@@ -1,10 +1,8 @@
 """Global ordering helpers that stay distributed.
 
-A window without ``partitionBy`` runs in a single task.  That is fine for a
-result whose size is bounded (a top-k, a per-attribute table), and wrong for
-one that grows with the data.  ``rank_rows`` counts its input first and only
-uses the single-task window below a row bound; above it, it numbers a
-range-partitioned sort with per-partition offsets.
+A window without ``partitionBy`` runs in a single task, which is right only
+for results of bounded size.  These helpers number and add up rows of any
+number: a range-partitioned sort, then per partition what comes before it.
 """
 
 from __future__ import annotations
@@ -12,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SINGLE_TASK_ROWS = 2_000_000
 
-
-def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
-              max_single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based row number following ``order`` (which must be total)."""
-    if df.count() <= max_single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id())
@@ -32,17 +25,12 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
             .drop("_part", "_mono", "_first", "_before"))
 
 
-def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "running",
-                  max_single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "running") -> DataFrame:
     """Add the running sum of ``weight`` along a total ``order`` (inclusive).
 
-    Below the row bound a single-task window is used; above it the rows are
-    range-partitioned in order, summed per partition, and each partition adds
-    the totals of the partitions before it.
+    Rows are range-partitioned in order and summed per partition; each
+    partition adds the totals of those before it.
     """
-    if df.count() <= max_single_task_rows:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(weight).over(w))
     ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.sum(weight).alias("_s"))
     offsets = sizes.withColumn("_before", F.coalesce(

@@ -6,21 +6,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import fresh_dir
-from tillroll.sources.tables import read_purchases
+from tillroll.sources.tables import read_purchases, table_path
 from tillroll.streaming import ingest, upserts
 
 UPSERT_BATCHES = 4
 
 
+def purchase_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and file pattern under which the purchase log is streamed, whether it is one file or a folder of parts."""
+    table = table_path(tables_dir, "purchases")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (table, "*.parquet") if files.getFileStatus(path).isDirectory() else (tables_dir, path.getName())
+
+
 def purchase_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fresh_dir(spark, "purchase_stream_ingest")
-    ingest.ingest_purchases(spark, tables_dir, f"{run}/tables", f"{run}/checkpoint", file_glob="purchases.parquet")
+    folder, pattern = purchase_files(spark, tables_dir)
+    ingest.ingest_purchases(spark, folder, f"{run}/tables", f"{run}/checkpoint", file_glob=pattern)
     return ingest.read_ingested(spark, f"{run}/tables")
 
 
 def daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fresh_dir(spark, "daily_counts_stream")
-    ingest.stream_daily_counts(spark, tables_dir, f"{run}/daily", f"{run}/checkpoint", file_glob="purchases.parquet")
+    folder, pattern = purchase_files(spark, tables_dir)
+    ingest.stream_daily_counts(spark, folder, f"{run}/daily", f"{run}/checkpoint", file_glob=pattern)
     return ingest.daily_table(spark, f"{run}/daily").current()
 
 
