@@ -97,5 +97,5 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     n = len(words) - width + 1
     out = np.full(n, width, np.uint64)
     for i in range(width):
-        out = mix(out * _STEP + words[i:i + n])
-    return out
+        out = out * _STEP + words[i:i + n]
+    return mix(out)
