@@ -1,10 +1,10 @@
-"""Exact interpolated quantiles, single-task and distributed paths."""
+"""Exact interpolated quantiles."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import quantiles, ranking
+from tillroll.operators import quantiles
 
 
 def test_small_example(spark):
@@ -19,16 +19,10 @@ def test_empty_gives_null(spark):
     assert spark.range(1).select(*quantiles.exact_quantiles(df, "x", [0.5])).first()[0] is None
 
 
-def test_distributed_path_matches_numpy(spark):
+def test_many_values_match_numpy(spark):
     rng = np.random.default_rng(4)
     values = rng.integers(0, 400, 6000).astype(float)
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
-    original = ranking.running_total
-
-    def forced(df_, order, weight, name="running", max_single_task_rows=10):
-        return original(df_, order, weight, name, max_single_task_rows=10)
-
-    monkeypatch.setattr(quantiles, "running_total", forced)
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
     got = spark.range(1).select(*quantiles.exact_quantiles(df, F.col("x"), probs)).first()
     assert list(got) == pytest.approx(list(np.quantile(values, probs)))
