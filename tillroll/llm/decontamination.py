@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.words import running_hash, slice_hash, mix
 from tillroll.session import ship_package
