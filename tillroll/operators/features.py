@@ -134,48 +134,64 @@ def distinct_names(entries: list[tuple[str, str, str]]) -> list[tuple[str, list[
     return list(out.items())
 
 
-def profile_aggregates(prepared: DataFrame, vocab: list[tuple[str, str, str]],
-                       horizon: int = HORIZON_DAYS) -> DataFrame:
-    """One row per customer with lifetime and recent level shares.
+def level_positions(vocab: list[tuple[str, str, str]]) -> Column:
+    """Vocabulary positions of a row's levels, followed by ``len(vocab)``, which every row has.
 
-    A single aggregation computes every share as a conditional count over the
-    customer's rows, so rows shuffle once (after partial aggregation) and a
-    hot customer is merged from per-partition partial sums.
+    Null levels and those outside the vocabulary have no position.
     """
-    hist, recent = in_history(), in_recent(horizon)
-    aggs = [F.count_if(hist).alias("num_purchase"), F.avg(F.when(hist, F.col("price"))).alias("avg_price"),
-            F.count_if(recent).alias("num_purchase_7d"), F.avg(F.when(recent, F.col("price"))).alias("avg_price_7d")]
+    levels: dict[str, list[Column]] = {}
     for i, (feature, level, _) in enumerate(vocab):
-        hit = F.col(feature) == F.lit(level)
-        aggs.append(F.count_if(hist & hit).alias(f"_h{i}"))
-        aggs.append(F.count_if(recent & hit).alias(f"_r{i}"))
-    grouped = prepared.groupBy("customer_id", "pivot").agg(*aggs)
-    shares = []
-    for i in range(len(vocab)):
-        shares.append((F.col(f"_h{i}") / F.col("num_purchase")).alias(f"_hs{i}"))
-        shares.append((F.col(f"_r{i}") / F.col("num_purchase_7d")).alias(f"_rs{i}"))
-    return grouped.select("customer_id", "pivot", F.col("num_purchase").cast("double").alias("num_purchase"),
-                          "avg_price", F.col("num_purchase_7d").cast("double").alias("num_purchase_7d"),
-                          "avg_price_7d", *shares)
-
-
-def _long_profile(wide: DataFrame, vocab, prefix: str, suffix: str, count_col: str, price_col: str) -> DataFrame:
-    pairs = [F.struct(F.lit(name + suffix).alias("name"), F.col(f"_{prefix}s{i}").alias("value"))
-             for i, (_, _, name) in enumerate(vocab)]
-    pairs.append(F.struct(F.lit(count_col).alias("name"), F.col(count_col).alias("value")))
-    pairs.append(F.struct(F.lit(price_col).alias("name"), F.col(price_col).alias("value")))
-    return wide.select("customer_id", "pivot", F.explode(F.array(*pairs)).alias("p")).select(
-        "customer_id", "pivot", "p.name", "p.value")
+        levels.setdefault(feature, []).extend([F.lit(level), F.lit(i)])
+    return F.array_compact(F.array(*[F.try_element_at(F.create_map(*known), F.col(feature))
+                                     for feature, known in levels.items()], F.lit(len(vocab))))
+
+
+def customer_profiles(prepared: DataFrame, vocab: list[tuple[str, str, str]],
+                      horizon: int = HORIZON_DAYS) -> DataFrame:
+    """One row per customer with lifetime and recent level shares, in vocabulary order.
+
+    Rows are first counted per combination of levels, which shrinks a busy
+    customer to what the catalogue tells apart before anything is brought
+    together by customer. Only levels that occur are counted; the zeros are
+    filled in at the end. A window without purchases has zeros throughout.
+    """
+    recent, sums = in_recent(horizon), ("n", "n_7d", "paid", "paid_7d")
+    combinations = (prepared.where(in_history()).groupBy("customer_id", "pivot", level_positions(vocab).alias("levels"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.count_if(recent).alias("n_7d"), F.sum("price").alias("paid"),
+                         F.sum(F.when(recent, F.col("price")).otherwise(0.0)).alias("paid_7d"))
+                    .repartition("customer_id", "pivot"))
+    counts = (combinations.withColumn("level", F.explode("levels")).groupBy("customer_id", "pivot", "level")
+              .agg(*[F.sum(c).alias(c) for c in sums]))
+    found = counts.groupBy("customer_id", "pivot").agg(
+        F.map_from_entries(F.collect_list(F.struct("level", F.struct(*sums)))).alias("found"))
+    totals = found.select("*", F.try_element_at("found", F.lit(len(vocab))).alias("all"))
+
+    def shares(count: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(len(vocab) - 1)), lambda i: F.coalesce(
+            F.try_element_at("found", i)[count], F.lit(0)) / F.greatest(F.col("all")[count], F.lit(1)))
+
+    def mean(paid: str, count: str) -> Column:
+        return F.col("all")[paid] / F.greatest(F.col("all")[count], F.lit(1))
+
+    return totals.select("customer_id", "pivot", F.col("all.n").cast("double").alias("num_purchase"),
+                         mean("paid", "n").alias("avg_price"), F.col("all.n_7d").cast("double").alias("num_purchase_7d"),
+                         mean("paid_7d", "n_7d").alias("avg_price_7d"), shares("n").alias("history"),
+                         shares("n_7d").alias("recent"))
+
+
+def _long_profile(profiles: DataFrame, vocab, shares: str, suffix: str) -> DataFrame:
+    extra = [f"num_purchase{suffix}", f"avg_price{suffix}"]
+    names = F.array(*[F.lit(name + suffix) for _, _, name in vocab], *[F.lit(c) for c in extra])
+    pairs = F.arrays_zip(names.alias("name"), F.concat(shares, F.array(*extra)).alias("value"))
+    return profiles.select("customer_id", "pivot", F.inline(pairs).alias("name", "value"))
 
 
 def history_profile(prepared: DataFrame, vocab: list[tuple[str, str, str]]) -> DataFrame:
-    wide = profile_aggregates(prepared, vocab)
-    return _long_profile(wide, vocab, "h", "", "num_purchase", "avg_price")
+    return _long_profile(customer_profiles(prepared, vocab), vocab, "history", "")
 
 
 def recent_profile(prepared: DataFrame, vocab: list[tuple[str, str, str]]) -> DataFrame:
-    wide = profile_aggregates(prepared, vocab)
-    return _long_profile(wide, vocab, "r", "_7d", "num_purchase_7d", "avg_price_7d")
+    return _long_profile(customer_profiles(prepared, vocab), vocab, "recent", "_7d")
 
 
 def positive_labels(prepared: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -266,15 +282,20 @@ def labelled_examples(positives: DataFrame, negatives: DataFrame) -> DataFrame:
 
 
 def customer_blocks(prepared: DataFrame, prepared_customers: DataFrame, vocab) -> DataFrame:
-    """customer_features per customer: shares, counts, recent price and register fields."""
-    wide = profile_aggregates(prepared, vocab)
-    n = len(vocab)
-    parts = ([F.col(f"_hs{i}") for i in range(n)] + [F.col("num_purchase")]
-             + [F.col(f"_rs{i}") for i in range(n)] + [F.col("num_purchase_7d"), F.col("avg_price_7d"),
-                                                      F.col("Active"), F.col("age")]
-             + [F.col(c).cast("double") for _, c in STATUS_INDICATORS])
-    return wide.join(prepared_customers, "customer_id").select(
-        "customer_id", F.array(*[p.cast("double") for p in parts]).alias("customer_features"))
+    """customer_features per registered customer: shares, counts, recent price and register fields.
+
+    Customers without purchases have zeros for them.
+    """
+    none = F.array_repeat(F.lit(0.0), len(vocab))
+
+    def one(*names: str) -> Column:
+        return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names])
+
+    known = prepared_customers.join(customer_profiles(prepared, vocab), "customer_id", "left")
+    return known.select("customer_id", F.concat(
+        F.coalesce("history", none), one("num_purchase"), F.coalesce("recent", none),
+        one("num_purchase_7d", "avg_price_7d", "Active"), F.array("age"), one(*[c for _, c in STATUS_INDICATORS]),
+    ).alias("customer_features"))
 
 
 def article_blocks(prepared_articles: DataFrame, target_vocab) -> DataFrame:
