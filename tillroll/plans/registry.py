@@ -1,16 +1,18 @@
 """Reuse of written training sets and fitted models.
 
-A training set is fixed by its input tables, cutoff, seed and split rule; a
-fitted model additionally by its kind.  Both are written below the shared
-checkpoint folder under a key made of those parameters and a snapshot of the
-input files (paths, sizes, modification times).  A folder is used only once
-its completion marker exists, so a run interrupted mid-write is redone.
+A result is fixed by its parameters, a snapshot of the input files (paths,
+sizes, modification times) and the code that makes it.  Every job writes to a
+folder of its own and publishes that folder's name once it is complete, so an
+interrupted run leaves nothing behind that counts, and jobs that run at the
+same time don't write over each other.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +20,6 @@ from tillroll.session import checkpoint_root
 from tillroll.sources.tables import TABLE_ORDER, table_path
 from tillroll.streaming.versioned import _fs, path_exists
 
-DONE = "_COMPLETE"
-
-
 def table_snapshot(spark: SparkSession, tables_dir: str) -> list:
     """(path, bytes, last modification) of every file of the three tables."""
     out = []
@@ -33,14 +32,32 @@ def table_snapshot(spark: SparkSession, tables_dir: str) -> list:
     return sorted(out)
 
 
-def entry_dir(spark: SparkSession, kind: str, key: dict) -> str:
-    digest = hashlib.sha1(json.dumps(key, sort_keys=True, default=str).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tillroll/registry/{kind}-{digest}"
+@cache
+def code_version() -> str:
+    """Digest of the code, with all constants in it, that training sets and models depend on."""
+    digest = hashlib.sha1()
+    for part in ("functions", "models", "operators", "plans", "sources"):
+        for file in sorted(files("tillroll").joinpath(part).iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()
+
+
+def _entry(spark: SparkSession, kind: str, key: dict) -> str:
+    text = json.dumps(dict(key, code=code_version()), sort_keys=True, default=str)
+    return f"{checkpoint_root(spark)}/tillroll/registry/{kind}-{hashlib.sha1(text.encode()).hexdigest()[:16]}"
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/{DONE}")
+def published(spark: SparkSession, kind: str, key: dict) -> str | None:
+    """The complete folder for this key, if there is one."""
+    entry = _entry(spark, kind, key)
+    line = spark.read.text(entry).first() if path_exists(spark, entry) else None
+    return line[0] if line else None
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    spark.createDataFrame([("done",)], "s string").coalesce(1).write.mode("overwrite").text(f"{folder}/{DONE}")
+def publish(spark: SparkSession, kind: str, key: dict, folder: str) -> None:
+    """Name ``folder`` as the result for this key; of several complete ones the last named is used."""
+    fs, path = _fs(spark, _entry(spark, kind, key))
+    out = fs.create(path, True)
+    out.write(bytearray(folder, "utf-8"))
+    out.close()

@@ -51,10 +51,10 @@ class TrainingSet:
 
 
 def prepared_tables(spark: SparkSession, tables_dir: str, cutoff: str = features.CUTOFF,
-                    seed: int = features.SEED):
+                    seed: int = features.SEED, purchases: DataFrame | None = None):
     articles = read_articles(spark, tables_dir)
     customers = read_customers(spark, tables_dir)
-    purchases = read_purchases(spark, tables_dir)
+    purchases = read_purchases(spark, tables_dir) if purchases is None else purchases
     mapping = cleaning.collapse_rare(articles).checkpoint(eager=True)
     prepared_articles = cleaning.prepare_articles(articles, mapping)
     mean = customers.agg(F.avg("age")).first()[0]
@@ -66,9 +66,10 @@ def prepared_tables(spark: SparkSession, tables_dir: str, cutoff: str = features
 
 def build_training_set(spark: SparkSession, tables_dir: str, cutoff: str = features.CUTOFF,
                        seed: int = features.SEED, stop_after: str | None = None,
-                       exact_split: bool = False) -> TrainingSet:
+                       exact_split: bool = False, purchases: DataFrame | None = None) -> TrainingSet:
+    """Build all stages; ``purchases`` stands in for the whole log of ``tables_dir``."""
     (articles, _customers, purchases, mapping, mean, prepared_articles,
-     prepared_customers, prepared) = prepared_tables(spark, tables_dir, cutoff, seed)
+     prepared_customers, prepared) = prepared_tables(spark, tables_dir, cutoff, seed, purchases)
     ts = TrainingSet(mapping, mean, prepared_articles, prepared_customers, prepared)
     ts.vocabulary = features.collect_vocabulary(features.feature_vocabulary(prepared))
     ts.target_vocabulary = features.collect_vocabulary(features.target_vocabulary(prepared_articles))
