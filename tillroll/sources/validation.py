@@ -49,7 +49,8 @@ def write_validated(spark: SparkSession, purchases: DataFrame, out_dir: str | No
     tagged = with_reason(purchases).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")))
     tagged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/rows")
-    stored = spark.read.parquet(f"{out_dir}/rows")
+    # An empty log leaves no file to take the schema from.
+    stored = spark.read.schema(tagged.schema).parquet(f"{out_dir}/rows")
     counts = {r["status"]: r["n"] for r in stored.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     record = {"input": sum(counts.values()), "valid": counts.get("valid", 0),
               "quarantined": counts.get("quarantine", 0)}
