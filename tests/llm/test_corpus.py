@@ -55,6 +55,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_find_links_between_edited_copies_of_a_missing_original(spark):
+    rng = random.Random(5)
+    original = prose(rng, 200).split(" ")
+    texts = []
+    for i in range(400):
+        words = list(original)
+        for place in rng.sample(range(len(words)), rng.randint(4, 6)):
+            words[place] = prose(rng, 1)
+        texts.append((i, " ".join(words)))
+    sets = [shingle_set(t) for _, t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = near_dedup.group_near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(3)
     shared = prose(rng, 60)
