@@ -36,8 +36,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = matching(docs, group_near_duplicates(docs).where("kept"), "left_semi")
+    """Keep one document of each group of near duplicates: 80% of their five-word shingles are the same."""
+    kept = matching(docs, group_near_duplicates(docs, percent=80, width=5).where("kept"), "left_semi")
     return kept.dropDuplicates(["id_key", "text"]).drop("id_key")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (components, decontamination, mixing, near_dedup, passages, pseudonyms, quality_classifier,
                           quality_rules, secret_scan, token_totals, url_filter)
 from tillroll.session import fresh_dir
@@ -75,6 +76,13 @@ def test_near_duplicates_find_links_between_edited_copies_of_a_missing_original(
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_pipeline_drops_a_copy_with_a_paragraph_added(spark):
+    rng = random.Random(6)
+    text = prose(rng, 100)
+    docs = frame(spark, [(1, text), (2, f"{text}\n\n{prose(rng, 20)}"), (3, prose(rng, 100))])
+    assert {r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()} == {1, 3}
+
+
 def test_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(3)
     shared = prose(rng, 60)
