@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillroll.llm import (components, decontamination, mixing, near_dedup, passages, pseudonyms, quality_classifier,
                           quality_rules, secret_scan, token_totals, url_filter)
+from tillroll.llm.words import shingles, word_hashes
 from tillroll.session import fresh_dir
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -95,6 +96,16 @@ def test_passages_are_found_and_clean_documents_left_alone(spark):
     assert any(s.start <= 40 and s.stop >= 100 for s in got[52].passages)
 
 
+def test_passages_with_a_changed_word_share_a_key():
+    rng = random.Random(7)
+    missed = 0
+    for _ in range(500):
+        text = prose(rng, 50)
+        keys = [passages.passage_keys(shingles(word_hashes(t), passages.WIDTH), 46) for t in (text, edited(rng, text, 1))]
+        missed += not np.intersect1d(*keys).size
+    assert missed <= 5
+
+
 def test_compact_windows_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(100):
