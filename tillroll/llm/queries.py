@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, tables_dir)``; the folder holds
 ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet``
-(doc_id, quality), ``benchmark.parquet`` (item_id, text) and
+(doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text) and
 ``pages.parquet`` (page_id, url).
 """
 
@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.byte_bpe import ByteCoder, decode_tokens, encode_texts
 from tillroll.llm.decontamination import find_benchmark_text
+from tillroll.llm.filter_audit import audit_filters
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_dedup import group_near_duplicates
 from tillroll.llm.passages import find_repeated_passages
@@ -27,6 +29,7 @@ from tillroll.session import fresh_dir
 from tillroll.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k"
+MANY_LANGUAGES = "byte_bpe_multi_50k"
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +105,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into the training mix."""
     return mix_sources(corpus_table(spark, tables_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the bytes they decode to."""
+    folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
+    coder = ByteCoder(read_ranks(f"{folder}/{MANY_LANGUAGES}.tiktoken"))
+    decoded = decode_tokens(encode_texts(corpus_table(spark, tables_dir, "documents"), coder), coder)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove at every step of every order, per language."""
+    return audit_filters(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "labels"))
