@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import tiktoken
 
 from helpers_llm import frame, prose
@@ -37,14 +38,19 @@ def test_offsets_point_at_characters_even_when_tokens_split_them(spark):
     assert row.starts[0] == 0 and row.starts == sorted(row.starts) and len(row.starts) == len(row.ids)
     for i, start in enumerate(row.starts):
         if i and start != row.starts[i - 1]:
-            assert one.decode(row.ids[:i]).decode("utf-8", "ignore") == text[:start]
-    assert one.decode(row.ids[:1] + [-5]) == b"a" and one.decode(None) == b""
+            assert one.decode(np.array(row.ids[:i]))[0].tobytes().decode("utf-8", "ignore") == text[:start]
+
+
+def test_odd_lists_of_tokens_decode(spark):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [64, None, -5, 10**9, 64]), (None, [64])], "doc_id long, ids array<int>")
+    got = [bytes(r.data) for r in byte_bpe.decode_tokens(rows, coder()).collect()]
+    assert got[0] == got[1] == b"" and got[2] == 2 * got[3] and len(got[3]) == 1
 
 
 def test_the_store_of_known_words_may_overflow(monkeypatch):
     monkeypatch.setattr(byte_bpe, "MOST_KEPT", 3)
     one, text = coder(), prose(random.Random(3), 50)
-    assert one.decode(one.encode(text)).decode() == text and len(one.spaced) <= 3
+    assert one.decode(one.encode(text))[0].tobytes().decode() == text and len(one.spaced) <= 3
 
 
 def test_no_documents(spark):

@@ -13,7 +13,6 @@ character, and only all tokens of the character together decode to it.
 from __future__ import annotations
 
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,9 @@ from tillroll.llm.token_totals import PIECES
 from tillroll.session import ship_package
 
 # Texts have few distinct words, so their tokens are kept; a full store starts anew.
-MOST_KEPT = 400_000
+MOST_KEPT = 800_000
+# Documents whose tokens are put together at once.
+ROWS = 500
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
@@ -48,8 +49,26 @@ def merge_of(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
+class Store(dict):
+    """Tokens of known strings, as 32-bit ids; when full, only those asked for again since then stay."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.pop(key, None)
+        if found is None:
+            found = self.encode(key)
+        if len(self) >= MOST_KEPT // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 class ByteCoder:
-    """Encodes and decodes whole texts under one vocabulary."""
+    """Encodes and decodes whole texts under one vocabulary; ids are NumPy arrays of 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         shown = byte_characters()
@@ -65,12 +84,17 @@ class ByteCoder:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.split = regex.compile(PIECES)
-        self.blank_after_white = re.compile(f"[{WHITE}] ")
-        self.pieces: dict[str, list[int]] = {}
-        self.spaced: dict[str, list[int]] = {}
+        self.split = regex.compile(PIECES).findall
+        self.blank_after_white = re.compile(f"[{WHITE}] ").search
+        self.pieces = Store(lambda piece: np.array(self.tokenizer.encode(piece).ids, np.int32).tobytes())
+        self.spaced = Store(lambda words: self._joined(" " + words))
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self.tokens = {i: bytes(byte_of[c] for c in t) for t, i in self.tokenizer.get_vocab().items()}
+        by_id = {i: bytes(byte_of[c] for c in t) for t, i in self.tokenizer.get_vocab().items()}
+        tokens = [by_id.get(i, b"") for i in range(max(by_id, default=0) + 1)]
+        # All tokens in one row of bytes; an empty one at the end stands for unknown ids.
+        self.sizes = np.array([*map(len, tokens), 0])
+        self.places = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
     def __getstate__(self) -> str:
         return self.tokenizer.to_str()
@@ -79,42 +103,30 @@ class ByteCoder:
         self.tokenizer = Tokenizer.from_str(state)
         self._prepare()
 
-    def _piece(self, piece: str) -> list[int]:
-        found = self.pieces.get(piece)
-        if found is None:
-            if len(self.pieces) >= MOST_KEPT:
-                self.pieces.clear()
-            found = self.pieces[piece] = self.tokenizer.encode(piece).ids
-        return found
-
-    def _after_blank(self, words: str) -> list[int]:
-        found = self.spaced.get(words)
-        if found is None:
-            if len(self.spaced) >= MOST_KEPT:
-                self.spaced.clear()
-            found = self.spaced[words] = list(chain.from_iterable(map(self._piece, self.split.findall(" " + words))))
-        return found
+    def _joined(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; none for null."""
         text = text or ""
-        if text.endswith(" ") or self.blank_after_white.search(text):
-            return list(chain.from_iterable(map(self._piece, self.split.findall(text))))
+        if text.endswith(" ") or self.blank_after_white(text):
+            return np.frombuffer(self._joined(text), np.int32)
         # A single blank belongs to the word after it, so each can be looked up with its word.
         first, *rest = text.split(" ")
-        return [*chain.from_iterable(map(self._piece, self.split.findall(first))),
-                *chain.from_iterable(map(self._after_blank, rest))]
+        return np.frombuffer(self._joined(first) + b"".join(map(self.spaced.__getitem__, rest)), np.int32)
 
-    def offsets(self, text: str, ids: list[int]) -> np.ndarray:
+    def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """The character of ``text`` in which each token begins."""
-        sizes = np.fromiter((len(self.tokens[i]) for i in ids), np.int64, len(ids))
-        data = np.frombuffer(text.encode(), np.uint8)
-        character = np.cumsum((data & 0xC0) != 0x80) - 1
-        return character[np.cumsum(sizes) - sizes]
+        character = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80) - 1
+        sizes = self.sizes[ids]
+        return character[np.cumsum(sizes) - sizes].astype(np.int32)
 
-    def decode(self, ids: list[int] | None) -> bytes:
-        """The bytes that the ids stand for; ids outside the vocabulary and null ones stand for none."""
-        return b"".join([self.tokens.get(i, b"") for i in ids]) if ids is not None else b""
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the ids stand for, and how many each; ids outside the vocabulary stand for none."""
+        ids = np.where((ids >= 0) & (ids < len(self.sizes) - 1), ids, len(self.sizes) - 1)
+        sizes = self.sizes[ids]
+        shift = self.places[ids] - (np.cumsum(sizes) - sizes)
+        return self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
 
 
 def encode_texts(docs: DataFrame, coder: ByteCoder, offsets: bool = False) -> DataFrame:
@@ -128,15 +140,15 @@ def encode_texts(docs: DataFrame, coder: ByteCoder, offsets: bool = False) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(coder)
     columns = ["ids", "starts"] if offsets else ["ids"]
 
-    def lists(rows: list) -> pa.ListArray:
-        ends = np.cumsum([0, *map(len, rows)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, []]), pa.int32()))
+    def lists(rows: list[np.ndarray]) -> pa.ListArray:
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
     def encode(batches):
         coder = shared.value
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
+            for i in range(0, len(batch), ROWS):
+                part = batch.slice(i, ROWS)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 found = [[coder.encode(t) for t in texts]]
                 if offsets:
@@ -152,6 +164,7 @@ def decode_tokens(encoded: DataFrame, coder: ByteCoder) -> DataFrame:
 
     Whole texts decode to their UTF-8 bytes.  A part of the ids can begin or
     end inside a character, which is why bytes are returned and no string.
+    Null lists, null ids and ids outside the vocabulary stand for no bytes.
     """
     ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(coder)
@@ -159,10 +172,14 @@ def decode_tokens(encoded: DataFrame, coder: ByteCoder) -> DataFrame:
     def decode(batches):
         coder = shared.value
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                data = pa.array([coder.decode(ids) for ids in part["ids"].to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], data], ["doc_id", "ids", "data"])
+            for i in range(0, len(batch), ROWS):
+                part = batch.slice(i, ROWS)
+                ids = part["ids"]
+                data, sizes = coder.decode(ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False))
+                counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+                texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, texts.cast(pa.binary())], ["doc_id", "ids", "data"])
 
     return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(
         decode, "doc_id long, ids array<int>, data binary")
