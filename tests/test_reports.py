@@ -41,7 +41,7 @@ def test_recommendations_beat_popularity_on_held_out_week(spark, data_root):
     history = purchases.where(F.col("t_dat") <= F.lit(cut.isoformat()))
     truth = (valid_purchases(purchases).where(F.col("t_dat") > F.lit(cut)).select("customer_id", "article_id")
              .distinct())
-    recs = reports.recommend_next_week(history, articles, customers, as_of=F.lit(cut))
+    recs = reports.recommend_next_week(history, articles, customers, cut)
     hits = recs.join(truth, ["customer_id", "article_id"]).count()
     popular = (valid_purchases(history).where(F.col("t_dat") > F.lit(cut - dt.timedelta(days=7)))
                .groupBy("article_id").count().orderBy(F.desc("count"), "article_id").limit(12))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.numeric import percent
 from tillroll.operators.cleaning import clean_customers
@@ -236,3 +237,33 @@ DESCRIBE_NUMERIC_SQL = _sql_union([
     f"quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50, "
     f"quantile_cont(CAST({c} AS DOUBLE), 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM purchases"
     for c in ("article_id", "price", "sales_channel_id")])
+
+
+def column_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """What every column of some tables holds, one row per column.
+
+    ``non_null`` and ``distinct_values`` are exact, ``total`` is the sum of a
+    numeric column or of a text column's lengths, 0 without values.  Rows are
+    first counted per column and value, so a frequent value is sent on once
+    per task and a column's many values are spread over all tasks.
+    """
+    def report(name: str, table: DataFrame) -> DataFrame:
+        def measured(field) -> Column:
+            text = isinstance(field.dataType, T.StringType)
+            size = F.length(field.name) if text else F.col(field.name)
+            # Numbers print exactly, so their text tells them apart as well.
+            return F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).cast("string").alias("value"),
+                            size.cast("double").alias("size"))
+
+        columns = [f.name for f in table.schema]
+        values = (table.select(F.inline(F.array(*map(measured, table.schema))))
+                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size")))
+        counted = values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+            F.count("value").alias("distinct_values"), F.coalesce(F.sum(F.col("size") * F.col("n")), F.lit(0.0)).alias("total"))
+        listed = table.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns, 1)], "column_name string, position int")
+        zero = {"rows": 0, "non_null": 0, "distinct_values": 0, "total": 0.0}
+        return listed.join(counted, "column_name", "left").fillna(zero).select(
+            F.lit(name).alias("table_name"), "column_name", "position", *zero)
+
+    return _union([report(name, table) for name, table in tables.items()])

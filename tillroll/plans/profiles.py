@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, distributions, profiling, sales
+from tillroll.operators import baskets, cleaning, distributions, profiling, retention, sales
 from tillroll.sources.tables import read_all, read_articles, read_customers, read_purchases
 
 # The column profiled by the value-count job unless another is asked for.
@@ -158,6 +158,14 @@ def best_seller_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         read_customers(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(read_purchases(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.customer_retention(read_purchases(spark, tables_dir))
+
+
 def article_price_history(spark: SparkSession, tables_dir: str, article_ids: list[int] | None = None) -> DataFrame:
     """Price rows of the given articles; by default the four best sellers."""
     purchases = read_purchases(spark, tables_dir)

@@ -8,6 +8,7 @@ aggregates in the output.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import percent
 from tillroll.operators import distributions, profiling, sales
+from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_articles, read_customers, read_purchases
 from tillroll.sources.validation import valid_purchases
 
@@ -122,10 +124,24 @@ def purchase_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stack(parts)
 
 
-def recommend_next_week(purchases: DataFrame, articles: DataFrame, customers: DataFrame,
-                        as_of: Column | None = None, k: int = RECOMMENDATIONS,
-                        recent_weeks: int = RECENT_WEEKS) -> DataFrame:
-    """k articles per registered customer for the seven days after ``as_of``.
+def last_day(purchases: DataFrame) -> date | None:
+    """The latest valid purchase day."""
+    return valid_purchases(purchases).agg(F.max("t_dat")).first()[0]
+
+
+def recent_purchases(purchases: DataFrame, end: date, days: int) -> DataFrame:
+    """Valid purchases of the ``days`` up to ``end``, written once for all that reads them.
+
+    Valid days sort as text, so older files and row groups aren't read.
+    """
+    checkpoint_root(purchases.sparkSession)
+    start = end - timedelta(days=days)
+    return valid_purchases(purchases.where((F.col("t_dat") > start.isoformat()) & (F.col("t_dat") <= end.isoformat()))).checkpoint()
+
+
+def score_candidates(purchases: DataFrame, articles: DataFrame, customers: DataFrame, end: date,
+                     k: int = RECOMMENDATIONS, recent_weeks: int = RECENT_WEEKS) -> DataFrame:
+    """Articles that each registered customer may buy in the seven days after ``end``, with a score.
 
     Each candidate gets an estimated probability that the customer buys it
     next week, summed over three sources:
@@ -138,21 +154,21 @@ def recommend_next_week(purchases: DataFrame, articles: DataFrame, customers: Da
     * best sellers: the k articles with the largest share of all registered
       customers buying them last week.
 
-    The best k per customer are kept.  Candidate lists hold k rows per group,
-    so every customer gets at most a few times k candidates besides their own
-    purchases; the overall list reaches each customer through a generator
-    over a k-entry array, never through a join with every customer.
+    Candidate lists hold k rows per group, so every customer gets at most a
+    few times k candidates besides their own purchases; the overall list
+    reaches each customer through a generator over a k-entry array, never
+    through a join with every customer.
     """
-    valid = valid_purchases(purchases)
-    end = valid.select(F.max("t_dat")).scalar() if as_of is None else as_of
+    span = 7 * recent_weeks
+    recent = recent_purchases(purchases, end, span + 7)
     catalogue = articles.select("article_id", "index_group_name")
     everyone = customers.select("customer_id").distinct()
     n_customers = everyone.select(F.count(F.lit(1))).scalar()
-    span = 7 * recent_weeks
 
     def pairs(lo_days: int, hi_days: int) -> DataFrame:
         """Distinct (customer, article) bought in (end - lo_days, end - hi_days]."""
-        return (valid.where((F.col("t_dat") > F.date_sub(end, lo_days)) & (F.col("t_dat") <= F.date_sub(end, hi_days)))
+        return (recent.where((F.col("t_dat") > F.lit(end - timedelta(days=lo_days)))
+                             & (F.col("t_dat") <= F.lit(end - timedelta(days=hi_days))))
                 .select("customer_id", "article_id").distinct())
 
     last_week = pairs(7, 0)
@@ -161,7 +177,7 @@ def recommend_next_week(purchases: DataFrame, articles: DataFrame, customers: Da
         / F.greatest(earlier.select(F.count(F.lit(1))).scalar(), F.lit(1))
     own = pairs(span, 0).select("customer_id", "article_id", rebuy_rate.alias("score"))
 
-    main_group = (valid.where(F.col("t_dat") > F.date_sub(end, span)).join(catalogue, "article_id")
+    main_group = (recent.where(F.col("t_dat") > F.lit(end - timedelta(days=span))).join(catalogue, "article_id")
                   .groupBy("customer_id", "index_group_name").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("o", F.row_number().over(
                       Window.partitionBy("customer_id").orderBy(F.desc("n"), "index_group_name")))
@@ -181,11 +197,23 @@ def recommend_next_week(purchases: DataFrame, articles: DataFrame, customers: Da
     fallback = everyone.select("customer_id", F.explode(top_list).alias("t")).select(
         "customer_id", F.col("t.article_id").alias("article_id"), F.col("t.share").alias("score"))
 
-    scored = (own.unionByName(by_group).unionByName(fallback).join(everyone, "customer_id", "left_semi")
-              .groupBy("customer_id", "article_id").agg(F.sum("score").alias("score")))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "article_id")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "customer_id", F.col("rank").cast("int"), "article_id", "score")
+    return (own.unionByName(by_group).unionByName(fallback).join(everyone, "customer_id", "left_semi")
+            .groupBy("customer_id", "article_id").agg(F.sum("score").alias("score")))
+
+
+def rank_by(score: str) -> Column:
+    """A customer's candidates from the highest score on; ties go to the smaller article_id."""
+    return F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(score), "article_id")).cast("int")
+
+
+def recommend_next_week(purchases: DataFrame, articles: DataFrame, customers: DataFrame, end: date | None = None,
+                        k: int = RECOMMENDATIONS, recent_weeks: int = RECENT_WEEKS) -> DataFrame:
+    """The k best candidates per registered customer for the seven days after ``end``, by default the log's last day."""
+    # Without any valid purchase there is no last day, nor a candidate on any other.
+    end = end or last_day(purchases) or date(1970, 1, 1)
+    scored = score_candidates(purchases, articles, customers, end, k, recent_weeks)
+    return (scored.withColumn("rank", rank_by("score")).where(F.col("rank") <= k)
+            .select("customer_id", "rank", "article_id", "score"))
 
 
 def next_week_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,14 +233,11 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str, k: int = RECOM
     """
     purchases = read_purchases(spark, tables_dir)
     articles, customers = read_articles(spark, tables_dir), read_customers(spark, tables_dir)
-    valid = valid_purchases(purchases)
-    last = valid.select(F.max("t_dat")).scalar()
-    cut = F.date_sub(last, 7)
-    day = F.call_function("try_to_date", F.col("t_dat"), F.lit("yyyy-MM-dd"))
-    history = purchases.where(day.isNull() | (day <= cut))
-    truth = valid.where(F.col("t_dat") > cut).select("customer_id", "article_id").distinct()
-    recs = recommend_next_week(history, articles, customers, as_of=cut, k=k).select("customer_id", "article_id")
-    last_week = valid.where((F.col("t_dat") <= cut) & (F.col("t_dat") > F.date_sub(cut, 7)))
+    last = last_day(purchases) or date(1970, 1, 8)
+    cut = last - timedelta(days=7)
+    truth = recent_purchases(purchases, last, 7).select("customer_id", "article_id").distinct()
+    recs = recommend_next_week(purchases, articles, customers, cut, k=k).select("customer_id", "article_id")
+    last_week = recent_purchases(purchases, cut, 7)
     top = (last_week.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), "article_id").limit(k))
     top_list = top.agg(F.collect_list("article_id").alias("a")).scalar()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import customer_key
+from tillroll.operators import profiling
 from tillroll.operators.cleaning import assert_unique_keys
 from tillroll.session import fresh_dir
 from tillroll.sources import csv_io, sampling, validation
-from tillroll.sources.tables import ARTICLES_SCHEMA, read_articles, read_customers, read_purchases
+from tillroll.sources.tables import ARTICLES_SCHEMA, read_all, read_articles, read_customers, read_purchases
 
 SAMPLE_FRACTION = 0.001
 SAMPLE_SEED = 42
@@ -23,6 +24,13 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path, ARTICLES_SCHEMA)
 
 
+def load_csv_exports(spark: SparkSession, exports_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Load the three CSV exports into typed tables, in a fresh folder unless one is given, and report every column."""
+    tables_dir = tables_dir or fresh_dir(spark, "loaded_tables")
+    csv_io.load_exports(spark, exports_dir, tables_dir)
+    return profiling.column_report(read_all(spark, tables_dir))
+
+
 def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
                 seed: int = SAMPLE_SEED) -> DataFrame:
     return sampling.sample_rows(read_purchases(spark, tables_dir), fraction, seed)
