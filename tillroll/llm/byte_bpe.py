@@ -25,7 +25,7 @@ from tillroll.llm.token_totals import PIECES
 from tillroll.session import ship_package
 
 # Texts have few distinct words, so their tokens are kept; a full store starts anew.
-MOST_KEPT = 800_000
+MOST_KEPT = 300_000
 # Documents whose tokens are put together at once.
 ROWS = 500
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
