@@ -79,15 +79,17 @@ def test_near_duplicates_find_links_between_edited_copies_of_a_missing_original(
 
 def test_half_sets_keep_every_similar_pair():
     rng = np.random.default_rng(3)
-    kept = 0
+    kept = dropped = 0
     for _ in range(2000):
-        n, changed = int(rng.integers(1, 900)), rng.random() / 4
+        n, changed = int(rng.integers(1, 900)), rng.random() / 2
         a = rng.integers(0, 2**63, n).astype(np.uint64)
         b = np.where(rng.random(n) < changed, rng.integers(0, 2**63, n).astype(np.uint64), a)[:int(n * (1 - rng.random() / 9)) or 1]
-        may = near_dedup.may_be_similar(near_dedup.half_set(np.unique(a)), near_dedup.half_set(np.unique(b)), 85)
-        assert may or not near_dedup.similar(np.unique(a), np.unique(b), 85)
-        kept += may and not near_dedup.similar(np.unique(a), np.unique(b), 85)
-    assert kept < 400
+        a, b = np.unique(a), np.unique(b)
+        half_a, half_b = near_dedup.half_set(a), near_dedup.half_set(b)
+        may = near_dedup.may_be_similar(half_a, half_b, near_dedup.bits_of(half_b), 85)
+        assert may or not near_dedup.similar(a, b, 85)
+        kept, dropped = kept + may, dropped + (not may)
+    assert dropped > kept
 
 
 def test_pipeline_drops_a_copy_with_a_paragraph_added(spark):
