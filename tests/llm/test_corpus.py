@@ -116,11 +116,44 @@ def test_passages_with_a_changed_word_share_a_key():
     missed = 0
     for _ in range(500):
         text = prose(rng, 50)
-        keys = [passages.passage_keys(shingles(word_hashes(t), passages.WIDTH), 46) for t in (text, edited(rng, text, 1))]
-        missed += not np.intersect1d(*keys).size
+        both = [shingles(word_hashes(t), passages.WIDTH) for t in (text, edited(rng, text, 1))]
+        owners, keys = passages.passage_keys(both, 46, np.zeros(0, np.uint64))
+        missed += not np.intersect1d(keys[owners == 0], keys[owners == 1]).size
     assert missed <= 5
 
 
+def test_passages_around_a_frequent_notice_are_found(spark):
+    rng = random.Random(8)
+    notice = prose(rng, 44)
+    texts = [(i, f"{prose(rng, 30)} {notice} {prose(rng, 30)}") for i in range(300)]
+    want = {}
+    for i in range(1000, 1060, 2):
+        shared = f"{prose(rng, 4)} {notice} {prose(rng, 4)}"
+        texts += [(i + k, f"{prose(rng, 40)} {shared} {prose(rng, 20)}") for k in (0, 1)]
+        want |= {i: i, i + 1: i}
+    got = passages.find_repeated_passages(frame(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == want and all(r.class_texts == 2 for r in got)
+    assert all([tuple(p) for p in r.passages] == [(40, 92)] for r in got)
+
+
+def test_scattered_quotes_are_no_passage(spark):
+    rng = random.Random(9)
+    one, two = prose(rng, 42), prose(rng, 42)
+    texts = [(1, f"{prose(rng, 20)} {one} {two} {prose(rng, 20)}"), (2, f"{one} {prose(rng, 400)} {two}")]
+    assert passages.find_repeated_passages(frame(spark, texts)).count() == 0
+
+
+def test_shared_passages_in_repeated_text():
+    rng = random.Random(10)
+    hashed = lambda text: shingles(word_hashes(text), passages.WIDTH)
+    shared = prose(rng, 60)
+    a = hashed(f"{prose(rng, 30)} {shared} {prose(rng, 30)}")
+    assert passages.shared_passages(a, hashed(f"{shared} {prose(rng, 90)} {shared}"), 46) == [(30, 86)]
+    assert passages.shared_passages(a, hashed(f"{' '.join(shared.split()[:20])} {prose(rng, 90)} {shared}"), 46) == [(30, 86)]
+    assert passages.shared_passages(hashed("long " * 900), hashed("long " * 400), 46) == [(0, 896)]
+    assert passages.shared_passages(hashed("go on " * 40), hashed(f"{'go on ' * 4} {prose(rng, 90)}"), 46) == []
+
+
 def test_compact_windows_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(100):
