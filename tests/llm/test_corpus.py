@@ -285,6 +285,17 @@ def test_batches_count_once_and_deletes_undo_inserts(spark):
     assert {(r.source, r.documents, r.tokens) for r in totals.read().collect()} == {("s", 2, 10), (None, 1, 0)}
 
 
+def test_a_batch_with_an_empty_record_counts_when_retried(spark):
+    changes = spark.createDataFrame([("abc", "s", "en", 1)], "text string, source string, lang string, sign int")
+    deltas = token_totals.signed_totals(changes, {bytes([i]): i for i in range(256)}, "bytes")
+    totals = token_totals.TokenTotals(spark, fresh_dir(spark, "totals"))
+    files, path = totals._path("commits/b1")
+    files.create(path, False).close()
+    assert not totals.is_committed("b1") and totals.read().count() == 0
+    assert totals.commit("b1", deltas) and not totals.commit("b1", deltas)
+    assert [(r.documents, r.tokens) for r in totals.read().collect()] == [(1, 3)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for result in (near_dedup.group_near_duplicates(docs), passages.find_repeated_passages(docs), quality_rules.judge_quality(docs),

@@ -76,8 +76,10 @@ class TokenTotals:
     """Totals kept in a shared folder, as the signed sums of every committed batch.
 
     A batch is written under a name of its own and counts from the moment its
-    commit record exists.  The record's name is the batch id and it is only
-    ever created, so of repeated or competing runs of a batch one counts.
+    commit record exists.  The record's name is the batch id.  It is written
+    elsewhere and then renamed, never over another one, so of repeated or
+    competing runs of a batch one counts, and a crash leaves no half a record.
+    An empty record commits nothing, and the next run of its batch replaces it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,7 +91,7 @@ class TokenTotals:
 
     def is_committed(self, batch_id: str) -> bool:
         files, path = self._path(f"commits/{batch_id}")
-        return files.exists(path)
+        return files.exists(path) and files.getFileStatus(path).getLen() > 0
 
     def commit(self, batch_id: str, deltas: DataFrame) -> bool:
         """Add the signed sums of a batch; False if the batch already counts."""
@@ -99,21 +101,27 @@ class TokenTotals:
             return False
         attempt = uuid.uuid4().hex
         deltas.write.parquet(f"{self.folder}/deltas/attempt={attempt}")
-        files, path = self._path(f"commits/{batch_id}")
+        files, draft = self._path(f"drafts/{attempt}")
+        record = files.create(draft, False)
+        record.write(bytearray(attempt, "ascii"))
+        record.close()
+        _, path = self._path(f"commits/{batch_id}")
+        files.mkdirs(path.getParent())
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        choice = getattr(hadoop, "Options$Rename")
+        choices = self.spark.sparkContext._gateway.new_array(choice, 1)
+        choices[0] = choice.OVERWRITE if files.exists(path) and not self.is_committed(batch_id) else choice.NONE
         try:
-            record = files.create(path, False)
+            hadoop.FileContext.getFileContext(path.toUri(), self.spark._jsc.hadoopConfiguration()).rename(draft, path, choices)
         except Exception:
-            if files.exists(path):
+            if self.is_committed(batch_id):
                 return False
             raise
-        record.write(bytearray(attempt, "ascii"))
-        record.close()
         return True
 
     def read(self) -> DataFrame:
         """Present totals: ``source``, ``lang``, ``tokenizer``, ``documents``, ``tokens``; groups at zero are gone."""
-        files, path = self._path("commits")
-        if not files.exists(path):
+        if not all(files.exists(path) for files, path in map(self._path, ("commits", "deltas"))):
             return self.spark.createDataFrame([], TOTALS)
         counted = self.spark.read.text(f"{self.folder}/commits").select(F.col("value").alias("attempt"))
         deltas = self.spark.read.schema(f"{TOTALS}, attempt string").parquet(f"{self.folder}/deltas")
