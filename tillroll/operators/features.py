@@ -162,8 +162,17 @@ def customer_profiles(prepared: DataFrame, vocab: list[tuple[str, str, str]],
                     .repartition("customer_id", "pivot"))
     counts = (combinations.withColumn("level", F.explode("levels")).groupBy("customer_id", "pivot", "level")
               .agg(*[F.sum(c).alias(c) for c in sums]))
+    return filled_profiles(counts, vocab)
+
+
+def filled_profiles(counts: DataFrame, vocab: list[tuple[str, str, str]]) -> DataFrame:
+    """Profiles in vocabulary order from the counts per customer, pivot and level that occurs.
+
+    ``counts`` has ``n`` and ``paid`` up to the pivot and ``n_7d`` and
+    ``paid_7d`` of the recent window; level ``len(vocab)`` holds the totals.
+    """
     found = counts.groupBy("customer_id", "pivot").agg(
-        F.map_from_entries(F.collect_list(F.struct("level", F.struct(*sums)))).alias("found"))
+        F.map_from_entries(F.collect_list(F.struct("level", F.struct("n", "n_7d", "paid", "paid_7d")))).alias("found"))
     totals = found.select("*", F.try_element_at("found", F.lit(len(vocab))).alias("all"))
 
     def shares(count: str) -> Column:
@@ -217,20 +226,29 @@ def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataF
     (scaled by N / eligible), so the work per customer stays proportional to
     k, or to the catalogue size for customers who bought most of it.
     """
-    spark = positives.sparkSession
+    sizes = positives.groupBy("customer_id").agg(F.count(F.lit(1)).alias("k"))
+    return draw_unbought(sizes, articles, purchases, seed).select("customer_id", "article_id", F.lit(0).alias("label"))
+
+
+def draw_unbought(sizes: DataFrame, articles: DataFrame, purchases: DataFrame, seed: int = SEED,
+                  keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """The samples of ``negative_samples``, ``k`` articles for each row of ``sizes``.
+
+    ``keys`` name its rows, ``customer_id`` first; each has draws of its own.
+    """
     catalogue = dense_catalogue(articles).checkpoint(eager=True)
     n_articles = catalogue.count()
-    k = positives.groupBy("customer_id").agg(F.count(F.lit(1)).alias("k"))
-    bought = (purchases.select("customer_id", "article_id").join(k.select("customer_id"), "customer_id", "left_semi")
+    bought = (purchases.select("customer_id", "article_id").join(sizes.select("customer_id"), "customer_id", "left_semi")
               .distinct())
     bought_in_cat = (bought.join(catalogue.select("article_id"), "article_id", "left_semi")
                      .groupBy("customer_id").agg(F.count(F.lit(1)).alias("bought")))
-    need = (k.join(bought_in_cat, "customer_id", "left")
-            .select("customer_id", (F.lit(n_articles) - F.coalesce(F.col("bought"), F.lit(0))).alias("eligible"), "k")
-            .select("customer_id", "eligible", F.least(F.col("k"), F.col("eligible")).alias("need"))
+    need = (sizes.join(bought_in_cat, "customer_id", "left")
+            .select(*keys, (F.lit(n_articles) - F.coalesce(F.col("bought"), F.lit(0))).alias("eligible"), "k")
+            .select(*keys, "eligible", F.least(F.col("k"), F.col("eligible")).alias("need"))
             .where(F.col("need") > 0)).checkpoint(eager=True)
-    accepted = spark.createDataFrame([], "customer_id string, article_id long, j long")
-    state = need.select("customer_id", "eligible", "need", F.lit(0).cast("long").alias("drawn"),
+    none = F.lit(0).cast("long")
+    accepted = need.where("false").select(*keys, none.alias("article_id"), none.alias("j"))
+    state = need.select(*keys, "eligible", "need", F.lit(0).cast("long").alias("drawn"),
                         F.lit(0).cast("long").alias("have"))
     # Nobody needs more articles than are eligible, so every customer gets there in the end.
     while True:
@@ -239,23 +257,23 @@ def negative_samples(positives: DataFrame, articles: DataFrame, purchases: DataF
             break
         size = (F.ceil(F.lit(2.0) * (F.col("need") - F.col("have")) * F.lit(float(n_articles)) / F.col("eligible"))
                 + F.lit(8)).cast("long")
-        draws = short.select("customer_id", F.explode(F.sequence(F.col("drawn") + 1, F.col("drawn") + size)).alias("j"))
-        draws = draws.select("customer_id", "j", fast_index(seed, F.lit(n_articles), F.col("customer_id"), F.col("j")).alias("idx"))
-        hits = (draws.join(catalogue, "idx").select("customer_id", "article_id", "j")
+        draws = short.select(*keys, F.explode(F.sequence(F.col("drawn") + 1, F.col("drawn") + size)).alias("j"))
+        draws = draws.select(*keys, "j", fast_index(seed, F.lit(n_articles), *[F.col(c) for c in keys], F.col("j")).alias("idx"))
+        hits = (draws.join(catalogue, "idx").select(*keys, "article_id", "j")
                 .join(bought, ["customer_id", "article_id"], "left_anti"))
-        merged = (accepted.unionByName(hits).groupBy("customer_id", "article_id").agg(F.min("j").alias("j")))
-        limits = need.select("customer_id", "need")
-        w = Window.partitionBy("customer_id").orderBy("j")
-        accepted = (merged.join(limits, "customer_id").withColumn("_o", F.row_number().over(w))
-                    .where(F.col("_o") <= F.col("need")).select("customer_id", "article_id", "j")).checkpoint(eager=True)
-        have = accepted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("have"))
-        drawn = short.select("customer_id", (F.col("drawn") + size).alias("drawn_now"))
-        state = (state.join(have.withColumnRenamed("have", "have_now"), "customer_id", "left")
-                 .join(drawn, "customer_id", "left")
-                 .select("customer_id", "eligible", "need",
+        merged = (accepted.unionByName(hits).groupBy(*keys, "article_id").agg(F.min("j").alias("j")))
+        limits = need.select(*keys, "need")
+        w = Window.partitionBy(*keys).orderBy("j")
+        accepted = (merged.join(limits, [*keys]).withColumn("_o", F.row_number().over(w))
+                    .where(F.col("_o") <= F.col("need")).select(*keys, "article_id", "j")).checkpoint(eager=True)
+        have = accepted.groupBy(*keys).agg(F.count(F.lit(1)).alias("have"))
+        drawn = short.select(*keys, (F.col("drawn") + size).alias("drawn_now"))
+        state = (state.join(have.withColumnRenamed("have", "have_now"), [*keys], "left")
+                 .join(drawn, [*keys], "left")
+                 .select(*keys, "eligible", "need",
                          F.coalesce(F.col("drawn_now"), F.col("drawn")).alias("drawn"),
                          F.coalesce(F.col("have_now"), F.lit(0)).cast("long").alias("have"))).checkpoint(eager=True)
-    return accepted.select("customer_id", "article_id", F.lit(0).alias("label"))
+    return accepted.select(*keys, "article_id")
 
 
 def labelled_examples(positives: DataFrame, negatives: DataFrame) -> DataFrame:
@@ -286,16 +304,19 @@ def customer_blocks(prepared: DataFrame, prepared_customers: DataFrame, vocab) -
 
     Customers without purchases have zeros for them.
     """
+    known = prepared_customers.join(customer_profiles(prepared, vocab), "customer_id", "left")
+    return known.select("customer_id", customer_values(vocab).alias("customer_features"))
+
+
+def customer_values(vocab) -> Column:
+    """customer_features of a row that has a customer's profile and register fields."""
     none = F.array_repeat(F.lit(0.0), len(vocab))
 
     def one(*names: str) -> Column:
         return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names])
 
-    known = prepared_customers.join(customer_profiles(prepared, vocab), "customer_id", "left")
-    return known.select("customer_id", F.concat(
-        F.coalesce("history", none), one("num_purchase"), F.coalesce("recent", none),
-        one("num_purchase_7d", "avg_price_7d", "Active"), F.array("age"), one(*[c for _, c in STATUS_INDICATORS]),
-    ).alias("customer_features"))
+    return F.concat(F.coalesce("history", none), one("num_purchase"), F.coalesce("recent", none),
+                    one("num_purchase_7d", "avg_price_7d", "Active"), F.array("age"), one(*[c for _, c in STATUS_INDICATORS]))
 
 
 def article_blocks(prepared_articles: DataFrame, target_vocab) -> DataFrame:

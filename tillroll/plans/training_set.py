@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, features
+from tillroll.operators import cleaning, features, pivots
 from tillroll.session import checkpoint_root, fresh_dir
 from tillroll.sources.tables import read_articles, read_customers, read_purchases
 
@@ -94,10 +94,15 @@ def write_training_set(spark: SparkSession, ts: TrainingSet, out_dir: str | None
     mode = "overwrite" if overwrite else "errorifexists"
     table = ts.assembled.join(ts.split, ["customer_id", "example_no"])
     table.write.mode(mode).parquet(f"{out_dir}/examples")
+    write_artefacts(spark, ts, out_dir, mode)
+    return out_dir
+
+
+def write_artefacts(spark: SparkSession, ts: TrainingSet, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write what features of new examples are built from: rare levels, vocabularies and the mean age."""
     ts.rare_mapping.write.mode(mode).parquet(f"{out_dir}/rare_levels")
     spark.createDataFrame([(json.dumps(ts.artefacts()),)], "artefacts string").coalesce(1).write.mode(
         mode).text(f"{out_dir}/artefacts")
-    return out_dir
 
 
 def read_artefacts(spark: SparkSession, out_dir: str) -> dict:
@@ -174,3 +179,18 @@ def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = build_training_set(spark, tables_dir)
     out_dir = write_training_set(spark, ts)
     return spark.read.parquet(f"{out_dir}/examples")
+
+
+def multi_pivot_training_set(spark: SparkSession, tables_dir: str, cutoff: str = features.CUTOFF,
+                             seed: int = features.SEED) -> DataFrame:
+    """Build, write and read back training rows at every purchase day of every customer."""
+    (articles, _, purchases, mapping, mean, prepared_articles, prepared_customers,
+     prepared) = prepared_tables(spark, tables_dir, cutoff, seed)
+    ts = TrainingSet(mapping, mean, prepared_articles, prepared_customers, prepared.drop("pivot"))
+    ts.vocabulary = features.collect_vocabulary(features.feature_vocabulary(prepared))
+    ts.target_vocabulary = features.collect_vocabulary(features.target_vocabulary(prepared_articles))
+    rows = pivots.examples_by_pivot(ts.prepared, prepared_customers, articles, purchases, ts.vocabulary, cutoff, seed)
+    out_dir = fresh_dir(spark, "multi_pivot_training_set")
+    rows.write.parquet(f"{out_dir}/examples")
+    write_artefacts(spark, ts, out_dir)
+    return spark.read.parquet(f"{out_dir}/examples")
