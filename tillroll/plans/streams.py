@@ -4,10 +4,11 @@ counts and merge-maintained running totals."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_purchases, table_path
-from tillroll.streaming import ingest, upserts
+from tillroll.streaming import ingest, purchase_store, summaries, upserts
 
 UPSERT_BATCHES = 4
 
@@ -46,3 +47,25 @@ def customer_activity_upsert(spark: SparkSession, tables_dir: str, batches: int
     for i, batch in enumerate(upserts.split_batches(read_purchases(spark, tables_dir), batches)):
         upserts.merge_customer_activity(table, batch, f"batch-{i}")
     return table.current()
+
+
+def incremental_purchase_profile(spark: SparkSession, tables_dir: str, batches: int = UPSERT_BATCHES) -> DataFrame:
+    """Purchases, buyers, articles and price quartiles per month, year and overall, from one stored summary a day."""
+    table = summaries.summary_table(spark, fresh_dir(spark, "purchase_summaries"))
+    for i, batch in enumerate(upserts.split_batches(read_purchases(spark, tables_dir), batches)):
+        summaries.merge_summaries(table, batch, f"batch-{i}")
+    return summaries.period_profile(table.current())
+
+
+def purchase_log_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the log by day and customer, a year at a time, and return the totals of each stored day.
+
+    One row in a hundred arrives late, in a last batch with those that name no year.
+    """
+    purchases = read_purchases(spark, tables_dir)
+    year = F.when(F.pmod(F.xxhash64(*purchases.columns), F.lit(100)) > 0, F.regexp_extract("t_dat", "^([0-9]{4})-", 1)).otherwise("")
+    arriving = purchases.withColumn("year", F.coalesce(year, F.lit("")))
+    store = purchase_store.PurchaseStore(spark, fresh_dir(spark, "purchase_log"))
+    for name in sorted((r["year"] for r in arriving.select("year").distinct().collect()), reverse=True):
+        store.add(arriving.where(F.col("year") == name).drop("year"), name or "late")
+    return purchase_store.daily_totals(store.read())
