@@ -67,3 +67,8 @@ def assert_same_rows(spark_df, con, sql, keys=None, rel=1e-9, abs_tol=1e-9):
         b.sort(key=_sort_key)
     for x, y in zip(a, b):
         assert all(_close(p, q, rel, abs_tol) for p, q in zip(x, y)), (x, y)
+
+
+def plan_of(df) -> str:
+    """The physical plan that Spark starts with."""
+    return df._jdf.queryExecution().executedPlan().toString()

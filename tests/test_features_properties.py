@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import plan_of
 from tillroll.operators import features
 from tillroll.plans import training_set as T
 from tillroll.sources.tables import read_articles, read_purchases
@@ -109,3 +110,8 @@ def test_example_numbering_matches_brute_force(built):
         expected += [(cid, len(arts) + j + 1, a, 0) for j, a in enumerate(negs)]
     got = [(r["customer_id"], r["example_no"], r["article_id"], r["label"]) for r in built.examples.collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_purchases_are_brought_together_once_for_profiles(built):
+    profiles = features.customer_profiles(built.prepared, built.vocabulary)
+    assert plan_of(profiles).count("Exchange") == 1
