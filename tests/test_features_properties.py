@@ -115,3 +115,8 @@ def test_example_numbering_matches_brute_force(built):
 def test_purchases_are_brought_together_once_for_profiles(built):
     profiles = features.customer_profiles(built.prepared, built.vocabulary)
     assert plan_of(profiles).count("Exchange") == 1
+
+
+def test_split_is_drawn_without_building_features(built):
+    assert "Generate explode" not in plan_of(built.split)
+    assert built.labelled.count() == built.assembled.count()
