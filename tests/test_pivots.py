@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import day, frames
+from helpers import plan_of
 from tillroll.operators import cleaning, features, pivots
 from tillroll.plans import training_set as T
 from tillroll.sources.tables import PURCHASES_SCHEMA, read_articles, read_customers, read_purchases
@@ -80,3 +81,11 @@ def test_job_on_the_generated_tables(spark, sf001):
     assert all(r["splits"] == 1 for r in by_customer)
     assert abs(sum(r["split"] == "validation" for r in by_customer) - 0.2 * n) <= 4 * (0.16 * n) ** 0.5 + 1
     assert found.select(F.size("customer_features")).distinct().count() == 1
+
+
+def test_purchases_are_brought_together_once_for_all_pivots(spark):
+    """Made-up purchases; the other exchange is that of the pivots."""
+    rows = spark.createDataFrame([("c1", "A", 1.0)], "customer_id string, level string, price double").withColumn(
+        "t_dat", F.lit("2020-01-01").cast("date"))
+    pivots_ = rows.select("customer_id", F.col("t_dat").alias("pivot"))
+    assert plan_of(pivots.profiles_by_pivot(rows, pivots_, [("level", "A", "level_A")])).count("Exchange") <= 2
