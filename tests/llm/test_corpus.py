@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import (components, decontamination, mixing, near_dedup, passages, pseudonyms, quality_classifier,
+from tillroll.llm import (components, decontamination, frequency, mixing, near_dedup, passages, pseudonyms, quality_classifier,
                           quality_rules, secret_scan, token_totals, url_filter)
 from tillroll.llm.words import shingles, word_hashes
 from tillroll.session import fresh_dir
@@ -136,6 +136,19 @@ def test_passages_around_a_frequent_notice_are_found(spark):
     assert all([tuple(p) for p in r.passages] == [(40, 92)] for r in got)
 
 
+def test_frequent_shingles_are_counted_over_all_texts(spark):
+    rng = random.Random(11)
+    notice = prose(rng, 5)
+    texts = [f"{prose(rng, 3)} {notice}" if i % 9 == 0 else prose(rng, 8) for i in range(900)] + [None, "", notice]
+    counts = frequency.text_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(7), 5)
+    want = np.zeros(frequency.SLOTS, np.int64)
+    for text in texts:
+        want[np.unique(frequency.slot_of(shingles(word_hashes(text or ""), 5)))] += 1
+    assert np.array_equal(counts, want)
+    slot = frequency.slot_of(shingles(word_hashes(notice), 5))
+    assert counts[slot] == 101 and frequency.frequent_slots(counts)[slot]
+
+
 def test_scattered_quotes_are_no_passage(spark):
     rng = random.Random(9)
     one, two = prose(rng, 42), prose(rng, 42)

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.near_dedup import common_shingles, possibly_in
+from tillroll.llm.frequency import frequent_slots, slot_of, text_counts
+from tillroll.llm.near_dedup import possibly_in
 from tillroll.llm.words import mix, shingles, word_count, word_hashes
 from tillroll.session import checkpoint_root, ship_package
 
@@ -77,19 +78,19 @@ def compact_windows(x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     return left[fits], place[fits], right[fits]
 
 
-def passage_keys(texts: list[np.ndarray], width: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def passage_keys(texts: list[np.ndarray], width: int, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A key for every set of passages of ``width`` shingles that share the minima of a pair of hash functions.
 
-    ``texts`` are shingle hashes, at least ``width`` each, and ``common`` the
-    sorted hashes of frequent shingles.  Returns the place in ``texts`` and
-    the key, each such row once.
+    ``texts`` are shingle hashes, at least ``width`` each, and ``often`` says
+    which slots hold frequent shingles; it may be empty.  Returns the place in
+    ``texts`` and the key, each such row once.
     """
     # A zero after each text is less than any hash, so no window reaches into the next text.
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     joined = np.concatenate([part for t in texts for part in (t, np.zeros(1, np.uint64))])
     frequent = np.zeros(len(joined), np.uint64)
-    if len(common):
-        frequent[common[np.minimum(np.searchsorted(common, joined), len(common) - 1)] == joined] = 1 << 63
+    if len(often):
+        frequent[often[slot_of(joined)]] = 1 << 63
     owners, keys = [], []
     for k in range(0, 2 * PAIRS, 2):
         starts, minima = [], []
@@ -210,7 +211,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     ship_package(spark)
     run = least_words - WIDTH + 1
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
-    common, _ = common_shingles(keyed, WIDTH)
+    often = frequent_slots(text_counts(keyed, WIDTH))
 
     def deal(batches):
         for batch in batches:
@@ -222,7 +223,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
                     group.append(found)
                     members.append(text_key)
                 if group and (text_key is None or sum(map(len, group)) >= CHUNK):
-                    owner, key = passage_keys(group, run, common)
+                    owner, key = passage_keys(group, run, often)
                     owners.append(np.array(members, np.int64)[owner])
                     keys.append(key)
                     group, members = [], []
