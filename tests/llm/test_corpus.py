@@ -77,6 +77,15 @@ def test_near_duplicates_find_links_between_edited_copies_of_a_missing_original(
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_neighbours_with_a_short_common_prefix_are_not_compared(spark):
+    value = lambda same: bytes([0, 1]) * same + bytes(np.random.default_rng(same).integers(2, 255, 2 * (near_dedup.DEPTH - same)).tolist())
+    rows = [(same, bytearray(value(same) * near_dedup.TREES)) for same in (3, 4, 5)]
+    sketches = spark.createDataFrame(rows, "text_key long, forest binary").coalesce(1)
+    got = near_dedup.forest_pairs(sketches, near_dedup.common_depth(85)).collect()
+    assert {(r.a, r.b) for r in got} <= {(4, 5)}
+    assert near_dedup.common_depth(80) == 3 and near_dedup.common_depth(100) == near_dedup.DEPTH
+
+
 def test_half_sets_keep_every_similar_pair():
     rng = np.random.default_rng(3)
     kept = dropped = 0

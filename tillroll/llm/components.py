@@ -11,28 +11,23 @@ from tillroll.session import checkpoint_root
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Give every node named in ``links`` the smallest node it can reach.
 
-    Returns ``node``, ``root``.  Each pass hooks a node's root to the
-    smallest root among its neighbours and then follows roots of roots, so
-    path lengths at least halve; passes go on until nothing changes.  State
-    is cut by ``checkpoint()``, so a lost executor costs one pass at most.
+    Returns ``node``, ``root``.  Links point from the larger node to the
+    smaller one.  In each pass the smallest node below another takes over
+    that one's other links, and links are carried on to what their end points
+    to, so path lengths halve; passes go on until nothing changes.  State is
+    cut by ``checkpoint()``, so a lost executor costs one pass at most.
     """
     checkpoint_root(links.sparkSession)
-    both = (links.select(F.col(a).alias("node"), F.col(b).alias("other"))
-            .union(links.select(F.col(b).alias("node"), F.col(a).alias("other")))
-            .where("node IS NOT NULL AND other IS NOT NULL").distinct().checkpoint())
-    roots = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")).checkpoint()
+    edges = (links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct().checkpoint())
     while True:
-        near = (both.join(roots.select(F.col("node").alias("other"), F.col("root").alias("seen")), "other")
-                .groupBy("node").agg(F.min("seen").alias("seen")))
-        hooked = roots.join(near, "node").select("node", "root", F.least("root", "seen").alias("low"))
-        # A root also takes the smallest root seen by any node below it.
-        lifted = hooked.groupBy(F.col("root").alias("top")).agg(F.min("low").alias("top_low"))
-        step = (hooked.join(lifted, hooked.root == lifted.top)
-                .select("node", "root", F.least("low", "top_low").alias("next")))
-        jump = step.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
-        new = (step.join(jump, "next", "left")
-               .select("node", F.least("next", F.coalesce("beyond", "next")).alias("new"), "root").checkpoint())
-        changed = not new.where("new <> root").isEmpty()
-        roots = new.select("node", F.col("new").alias("root"))
-        if not changed:
-            return roots
+        lowest = edges.groupBy("node").agg(F.min("low").alias("lowest"))
+        taken = (edges.join(lowest, "node")
+                 .select(F.explode(F.array("node", "low")).alias("node"), "lowest", (F.col("low") > F.col("lowest")).alias("moved")))
+        beyond = lowest.select(F.col("node").alias("lowest"), F.col("lowest").alias("beyond"))
+        edges = (taken.join(beyond, "lowest", "left")
+                 .select("node", F.least("lowest", "beyond").alias("low"),
+                         (F.col("moved") | F.coalesce(F.col("beyond") < F.col("lowest"), F.lit(False))).alias("moved"))
+                 .groupBy("node", "low").agg(F.max("moved").alias("moved")).checkpoint())
+        if edges.where("moved").isEmpty():
+            return edges.select("node", F.col("low").alias("root"))

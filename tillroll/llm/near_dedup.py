@@ -25,21 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.frequency import slot_of, text_counts
 from tillroll.llm.words import mix, shingles, word_hashes
 from tillroll.session import checkpoint_root, ship_package
 
 WIDTH = 3
 SIMILARITY_PERCENT = 85
 TREES = 16
-# Values of a signature, 16 bits each, and how many of them neighbours have to share.
+# Values of a signature, 16 bits each.
 DEPTH = 8
-LEAST_DEPTH = 2
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, TREES * DEPTH + 1001, dtype=np.uint64))
 _CHUNK = 2048
-# Characters of text in which common shingles are counted, and how often one has to occur there.
-SAMPLE_CHARS = 20_000_000
-COMMON = 3
 # Rows of 64 bits in a table that tells which keys may be needed; it bounds the broadcast.
 MARK_ROWS = 1 << 16
 
@@ -58,18 +55,26 @@ def signatures(shingle_hashes: np.ndarray) -> bytes:
     return (mix(low + _SHIFTS) >> np.uint64(48)).astype(">u2").tobytes()
 
 
-def neighbours(batches):
-    """Texts next to each other in a sorted tree and the length of their common prefix, at least ``LEAST_DEPTH``."""
+def common_depth(percent: int) -> int:
+    """The longest prefix of two signatures that similar texts share in every other tree."""
+    depth = 1
+    while depth < DEPTH and (percent / 100) ** (depth + 1) >= 0.5:
+        depth += 1
+    return depth
+
+
+def neighbours(batches, least_depth: int):
+    """Texts next to each other in a sorted tree and the length of their common prefix, at least ``least_depth``."""
     last = None
     for batch in batches:
         table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
         last = batch.slice(len(batch) - 1) if len(batch) else last
         if len(table) < 2:
             continue
-        tree, text = (table[c].to_numpy() for c in ("tree", "text_no"))
+        tree, text = (table[c].to_numpy() for c in ("tree", "text_key"))
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(-1, DEPTH)
         depth = np.logical_and.accumulate(values[1:] == values[:-1], axis=1).sum(axis=1)
-        near = (depth >= LEAST_DEPTH) & (tree[1:] == tree[:-1])
+        near = (depth >= least_depth) & (tree[1:] == tree[:-1])
         a, b = text[:-1][near], text[1:][near]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(depth[near])],
                                          ["a", "b", "depth"])
@@ -109,36 +114,13 @@ def may_be_similar(a: bytes, b: bytes, bits_b: np.ndarray, percent: int) -> bool
     return 100 * shared >= percent * (rest_a + len(half_a) + rest_b + (len(b) - 4) // 2 - shared)
 
 
-def first_shingles(shingle_hashes: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+def first_shingles(shingle_hashes: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a text, of which any text with ``percent`` of similarity shares one.
 
-    ``common`` are the sorted hashes of common shingles and ``counts`` how
-    often they occur; all others count as rarer.  Ties go by hash.
+    ``levels`` says how frequent the shingles of a slot are.  Ties go by hash.
     """
-    n = len(shingle_hashes)
-    seen = np.zeros(n, np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingle_hashes), len(common) - 1)
-        seen = np.where(common[at] == shingle_hashes, counts[at], 0)
-    return shingle_hashes[np.argsort(seen, kind="stable")[:n * (100 - percent) // 100 + 1]]
-
-
-def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that occur in several texts of a sample, sorted by hash, and their counts."""
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    share = min(1.0, SAMPLE_CHARS / max(chars, 1))
-
-    def split(batches):
-        for batch in batches:
-            for text in batch["text"]:
-                yield pd.DataFrame({"shingle": shingle_set(text, width).view(np.int64)})
-
-    sample = texts.where(F.pmod(F.xxhash64("text_key"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    found = (sample.mapInPandas(split, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= COMMON).toPandas())
-    hashes = found["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], found["n"].to_numpy(np.int64)[order]
+    order = np.argsort(levels[slot_of(shingle_hashes)], kind="stable")
+    return shingle_hashes[order[:len(shingle_hashes) * (100 - percent) // 100 + 1]]
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = WIDTH) -> DataFrame:
@@ -154,46 +136,44 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, wi
     spark = docs.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    texts = docs.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"), "text")
-    common, counts = common_shingles(texts, width)
+    # Exact copies have one text key, so each distinct text counts once.
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    # Counts by powers of two order the shingles well enough and are a quarter as large.
+    levels = np.frexp(text_counts(texts, width))[1].astype(np.uint8)
 
     def sketch(batches):
         for batch in batches:
             sets = [shingle_set(t, width) for t in batch["text"]]
             yield pd.DataFrame({"text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
                                 "forest": [signatures(s) if len(s) else b"" for s in sets],
-                                "rare": [first_shingles(s, common, counts, percent).view(np.int64) if len(s) else []
-                                         for s in sets]})
+                                "rare": [first_shingles(s, levels, percent).view(np.int64) if len(s) else [] for s in sets]})
 
-    # Exact copies have one text key, so each distinct text counts once, under a short number.
     sketches = (texts.select("text_key", "text")
-                .mapInPandas(sketch, "text_key binary, n_shingles long, forest binary, rare array<long>")
-                .groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_shingles", "forest", "rare")])
-                .withColumn("text_no", F.monotonically_increasing_id()).checkpoint())
+                .mapInPandas(sketch, "text_key long, n_shingles long, forest binary, rare array<long>")
+                .groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_shingles", "forest", "rare")]).checkpoint())
     full = sketches.where("n_shingles > 0")
 
-    candidates = forest_pairs(full)
-    best = (candidates.select(F.explode(F.array("a", "b")).alias("text_no"), "a", "b", "depth")
-            .groupBy("text_no").agg(F.max(F.struct("depth", "a", "b")).alias("best")).select("best.a", "best.b").distinct())
-    links = confirmed(best, sketches, texts, percent, width)
-    roots = connected_components(links)
-    # One comparison for each pair of groups that are neighbours somewhere.
-    between = (rooted(rooted(candidates, roots, "a"), roots, "b").where("root_a <> root_b")
-               .groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
-               .agg(F.max(F.struct("depth", "a", "b")).alias("best")).select("best.a", "best.b")
-               .join(best, ["a", "b"], "left_anti"))
+    candidates = forest_pairs(full, common_depth(percent))
+    best = (candidates.select(F.explode(F.array("a", "b")).alias("text_key"), "a", "b", "depth")
+            .groupBy("text_key").agg(F.max(F.struct("depth", "a", "b")).alias("best")).select("best.a", "best.b").distinct().checkpoint())
+    roots = connected_components(confirmed(best, texts, percent, width))
+
+    def between() -> DataFrame:
+        """One comparison for each pair of groups that are neighbours somewhere."""
+        return (rooted(rooted(candidates, roots, "a"), roots, "b").where("root_a <> root_b")
+                .groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
+                .agg(F.max(F.struct("depth", "a", "b")).alias("best")).select("best.a", "best.b")
+                .join(best, ["a", "b"], "left_anti").checkpoint())
 
     def still_open() -> DataFrame:
-        return confirmed(open_pairs(full, roots, percent), sketches, texts, percent, width, short=True)
+        return confirmed(open_pairs(full, roots, percent).checkpoint(), texts, percent, width, short=True)
 
-    for pairs in (lambda: between, still_open):
-        more = confirmed(pairs(), sketches, texts, percent, width)
+    for pairs in (between, still_open):
+        more = confirmed(pairs(), texts, percent, width)
         if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links)
+            roots = connected_components(roots.toDF("a", "b").union(more))
 
-    grouped = (sketches.select("text_key", "text_no", "n_shingles").join(roots.withColumnRenamed("node", "text_no"), "text_no", "left")
-               .select("text_key", "n_shingles", F.coalesce("root", "text_no").alias("root")))
+    grouped = rooted(sketches.select("text_key", "n_shingles"), roots, "text_key").withColumnRenamed("root_text_key", "root")
     placed = texts.select("doc_id", "text_key").join(grouped, "text_key").checkpoint()
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id"))
@@ -219,7 +199,7 @@ def rooted(pairs: DataFrame, roots: DataFrame, side: str) -> DataFrame:
             .withColumn(f"root_{side}", F.coalesce(f"root_{side}", side)))
 
 
-def forest_pairs(sketches: DataFrame) -> DataFrame:
+def forest_pairs(sketches: DataFrame, least_depth: int) -> DataFrame:
     """Neighbours over all trees, with the summed lengths of their common prefixes.
 
     Neighbours on both sides of a partition's end aren't looked at; the exact
@@ -227,23 +207,20 @@ def forest_pairs(sketches: DataFrame) -> DataFrame:
     """
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
                         lambda i: F.substring(F.col("forest"), i * (2 * DEPTH) + 1, F.lit(2 * DEPTH)))
-    places = sketches.select("text_no", F.posexplode(trees).alias("tree", "signature"))
-    return (places.repartitionByRange("tree", "signature", "text_no").sortWithinPartitions("tree", "signature", "text_no")
-            .mapInArrow(neighbours, "a long, b long, depth long")
+    places = sketches.select("text_key", F.posexplode(trees).alias("tree", "signature"))
+    return (places.repartitionByRange("tree", "signature", "text_key").sortWithinPartitions("tree", "signature", "text_key")
+            .mapInArrow(lambda batches: neighbours(batches, least_depth), "a long, b long, depth long")
             .groupBy("a", "b").agg(F.sum("depth").alias("depth")).checkpoint())
 
 
-def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, width: int, short: bool = False) -> DataFrame:
-    """The pairs whose full shingle sets are similar.
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int, short: bool = False) -> DataFrame:
+    """The pairs of text keys whose full shingle sets are similar; ``pairs`` is read more than once.
 
     ``short`` compares half sets, which are much shorter to send than texts,
     and keeps all pairs that may be similar by them.
     """
-    keys = sketches.select("text_no", "text_key")
-    keyed = (pairs.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b").checkpoint())
-
     # Only texts that may be in a pair are sent on.
-    used = keyed.select(F.explode(F.array("key_a", "key_b")).alias("text_key"))
+    used = pairs.select(F.explode(F.array("a", "b")).alias("text_key"))
     needed = possibly_in(texts.select("text_key", "text"), used, "text_key")
 
     def shorten(batches):
@@ -252,7 +229,7 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
                                 "text": [half_set(shingle_set(t, width)) for t in batch["text"]]})
 
     if short:
-        needed = needed.mapInPandas(shorten, "text_key binary, text binary")
+        needed = needed.mapInPandas(shorten, "text_key long, text binary")
     needed = needed.groupBy("text_key").agg(F.first("text").alias("text"))
 
     def confirm(batches):
@@ -266,13 +243,13 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
                             else similar(shingle_set(a, width), last_set, percent))
             yield batch.loc[keep, ["a", "b"]]
 
-    return (keyed.join(needed.toDF("key_a", "text_a"), "key_a").join(needed.toDF("key_b", "text_b"), "key_b")
+    return (pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a long, b long").checkpoint())
 
 
 def open_pairs(sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts from different components that may be similar, by their rarest shingles."""
-    grouped = rooted(sketches.select(F.col("text_no").alias("t"), F.col("n_shingles").alias("n"), "rare"), roots, "t").checkpoint()
+    grouped = rooted(sketches.select(F.col("text_key").alias("t"), F.col("n_shingles").alias("n"), "rare"), roots, "t").checkpoint()
     # Most shingles are within one component and join nothing; they aren't sent on.
     apart = (grouped.select("root_t", F.explode("rare").alias("shingle"))
              .groupBy("shingle").agg(F.min("root_t").alias("low"), F.max("root_t").alias("high"))
