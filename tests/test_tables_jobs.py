@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning
 from tillroll.plans import profiles, tables as TJ
 from tillroll.sources import sampling, validation
-from tillroll.sources.tables import read_articles, read_purchases
+from tillroll.sources.tables import SCHEMAS, read_articles, read_purchases
 
 from conftest import duck
 from helpers import assert_same_rows
@@ -89,6 +89,17 @@ def test_enriched_and_compact(spark, data_root, scale):
     assert_same_rows(compact, con, TJ.COMPACT_PURCHASES_SQL)
 
 
+def test_catalogue_texts_are_not_moved_with_every_purchase(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        purchases, articles, customers = (spark.createDataFrame([], SCHEMAS[t]) for t in ("purchases", "articles", "customers"))
+        plan = TJ.enrich(purchases, articles, customers)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and "article_id" in joins[0] and "customer_id" in joins[1]
+
+
 def test_compact_keys_and_collision(spark, data_root):
     tables = f"{data_root}/sf0.01"
     assert_same_rows(profiles.compact_customer_id(spark, tables), duck(tables), cleaning.COMPACT_CUSTOMER_ID_SQL,

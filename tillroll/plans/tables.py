@@ -42,21 +42,25 @@ def purchase_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.read_valid(spark, result["dir"])
 
 
-def enriched_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid purchases with every catalogue and register column, written once.
+def enrich(valid: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
+    """Purchases of known articles and customers with all columns of both.
 
     Both dimension tables are joined by key; AQE broadcasts them when their
     runtime size is small and otherwise keeps sort-merge joins, whose skewed
-    partitions (a staple article, a heavy customer) it splits.
+    partitions (a staple article, a heavy customer) it splits.  The long
+    texts of the catalogue come last, so they aren't moved with every purchase.
     """
-    valid = validation.valid_purchases(read_purchases(spark, tables_dir))
-    articles = read_articles(spark, tables_dir)
-    customers = read_customers(spark, tables_dir)
-    joined = valid.join(articles, "article_id").join(customers, "customer_id")
+    joined = valid.join(customers, "customer_id").join(articles, "article_id")
     cols = (["t_dat", "customer_id", "article_id", "price", "sales_channel_id"]
             + [c for c in articles.columns if c != "article_id"] + [c for c in customers.columns if c != "customer_id"])
+    return joined.select(*cols)
+
+
+def enriched_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchases with every catalogue and register column, written once."""
+    valid = validation.valid_purchases(read_purchases(spark, tables_dir))
     path = fresh_dir(spark, "enriched_purchases")
-    joined.select(*cols).write.mode("errorifexists").parquet(path)
+    enrich(valid, read_articles(spark, tables_dir), read_customers(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
