@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from tillroll.plans.tables import load_csv_exports
+from tillroll.sources import csv_io
 from tillroll.sources.tables import SCHEMAS, read_all
 
 # Made-up rows with text that CSV readers often change.
@@ -39,3 +40,11 @@ def test_a_value_of_the_wrong_type_ends_the_load(spark, tmp_path):
     write(tmp_path, "articles", [["many"] * 25])
     with pytest.raises(Exception, match="(?i)malformed|cast|parse"):
         load_csv_exports(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_large_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = [("2020-01-01", f"c{i}", i, 0.5, 1) for i in range(25)]
+    csv_io.write_csv(spark.createDataFrame(rows, SCHEMAS["purchases"]).coalesce(1), f"{tmp_path}/purchases.csv")
+    assert len(list((tmp_path / "purchases.csv").glob("part-*"))) == 3
+    assert sorted(map(tuple, csv_io.read_csv(spark, f"{tmp_path}/purchases.csv", SCHEMAS["purchases"]).collect())) == sorted(rows)

@@ -17,9 +17,12 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multi
                "nullValue": "", "emptyValue": "", "mode": "FAILFAST", "encoding": "UTF-8", "lineSep": "\n",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# A file is read by one task, so large tables are written as several.
+ROWS_PER_FILE = 250_000
+
 
 def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("errorifexists").option("header", "true").option("sep", ",")
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).option("header", "true").option("sep", ",")
      .option("quote", '"').option("escape", '"').option("nullValue", "")
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").option("encoding", "UTF-8").csv(path))
