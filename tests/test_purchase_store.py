@@ -36,6 +36,14 @@ def test_job_matches_sql(spark, sf0001):
     assert_same_rows(streams.purchase_log_store(spark, sf0001), duck(sf0001), DAILY_TOTALS_SQL, ["t_dat"])
 
 
+def test_a_batch_is_dealt_to_more_tasks_than_a_day_has_buckets(spark):
+    store = PurchaseStore(spark, fresh_dir(spark, "store"), buckets=2)
+    days = [f"2020-01-{i % 20 + 1:02d}" for i in range(200)]
+    dealt = store.dealt(log(spark, *days)).select("t_dat", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.task for r in dealt}) > 2
+    assert all(sum(r.t_dat == day for r in dealt) <= 2 for day in days)
+
+
 def test_late_rows_touch_only_their_day_and_unfinished_batches_nothing(spark):
     store = PurchaseStore(spark, fresh_dir(spark, "store"), buckets=2)
     store.add(log(spark, "2020-01-01", "2020-01-02", "2020-01-03", "2020-1-4"), "first")

@@ -55,13 +55,18 @@ class PurchaseStore:
         records = self.spark.read.schema("batch string, load string").parquet(f"{self.path}/commits")
         return {r["batch"]: r["load"] for r in records.groupBy("batch").agg(F.min("load").alias("load")).collect()}
 
+    def dealt(self, valid: DataFrame) -> DataFrame:
+        """Purchases dealt by day and bucket: a day gets one file for each bucket, and larger batches take more tasks."""
+        # With a fixed number of tasks small batches aren't written by a single one.
+        tasks = max(self.buckets, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return valid.repartition(tasks, "t_dat", F.pmod(F.hash("customer_id"), F.lit(self.buckets)))
+
     def add(self, purchases: DataFrame, batch_id: str) -> bool:
         """Store one batch of raw purchase rows, invalid ones in the quarantine.  False if it was stored before."""
         if batch_id in self.loads():
             return False
         load = uuid.uuid4().hex
-        # Dealt like the table's buckets, a day gets one file for each.
-        (valid_purchases(purchases).repartition(self.buckets, "customer_id")
+        (self.dealt(valid_purchases(purchases))
          .select("customer_id", "article_id", "price", "sales_channel_id", "t_dat", F.lit(load).alias("load"))
          .write.insertInto(self.table))
         quarantined_purchases(purchases).withColumn("load", F.lit(load)).write.mode("append").parquet(f"{self.path}/quarantine")
