@@ -120,3 +120,11 @@ def test_purchases_are_brought_together_once_for_profiles(built):
 def test_split_is_drawn_without_building_features(built):
     assert "Generate explode" not in plan_of(built.split)
     assert built.labelled.count() == built.assembled.count()
+
+
+def test_purchases_move_to_their_customer_once(spark, sf0001):
+    """The pivot is drawn where a customer's purchases are, and is the one of ``sample_pivot``."""
+    got = T.prepare_transactions(spark, sf0001)
+    assert plan_of(got).count("hashpartitioning(customer_id") == 1
+    pivots = T.sample_pivot(spark, sf0001).select("customer_id", "pivot")
+    assert sorted(map(tuple, got.select("customer_id", "pivot").distinct().collect())) == sorted(map(tuple, pivots.collect()))

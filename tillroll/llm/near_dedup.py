@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.frequency import slot_of, text_counts
 from tillroll.llm.words import mix, shingles, word_hashes
+from tillroll.operators.lookups import possibly_in
 from tillroll.session import checkpoint_root, ship_package
 
 WIDTH = 3
@@ -37,8 +38,6 @@ DEPTH = 8
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, TREES * DEPTH + 1001, dtype=np.uint64))
 _CHUNK = 2048
-# Rows of 64 bits in a table that tells which keys may be needed; it bounds the broadcast.
-MARK_ROWS = 1 << 16
 
 
 def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
@@ -182,17 +181,6 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, wi
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose key isn't in ``wanted`` before they are sent anywhere, and none whose key is.
-
-    A table of fixed size has a bit for every possible hash of a key.  With
-    very many wanted keys it drops less, and the join that follows does more.
-    """
-    row, bit = F.pmod(F.xxhash64(key), F.lit(MARK_ROWS)).alias("row"), F.pmod(F.hash(key), F.lit(64)).alias("bit")
-    marks = wanted.select(row, bit).groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
-    return rows.select("*", row, bit).join(F.broadcast(marks), "row").where("getbit(marks, bit) = 1").drop("row", "bit", "marks")
-
-
 def rooted(pairs: DataFrame, roots: DataFrame, side: str) -> DataFrame:
     """Add the component of one side of the pairs; a text without links is its own."""
     return (pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")

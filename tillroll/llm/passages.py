@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.frequency import frequent_slots, slot_of, text_counts
-from tillroll.llm.near_dedup import possibly_in
 from tillroll.llm.words import mix, shingles, word_count, word_hashes
+from tillroll.operators.lookups import possibly_in
 from tillroll.session import checkpoint_root, ship_package
 
 WIDTH = 5
