@@ -86,6 +86,31 @@ def test_neighbours_with_a_short_common_prefix_are_not_compared(spark):
     assert near_dedup.common_depth(80) == 3 and near_dedup.common_depth(100) == near_dedup.DEPTH
 
 
+def test_odd_parts_keep_every_similar_pair_and_leave_out_most_others():
+    rng = np.random.default_rng(3)
+    kept = {True: [], False: []}
+    for changes in range(0, 60, 2):
+        a = np.unique(rng.integers(0, 1 << 63, 200).astype(np.uint64))
+        b = np.unique(np.concatenate([a[changes:], rng.integers(0, 1 << 63, changes).astype(np.uint64)]))
+        differing = int(np.bitwise_count((near_dedup.odd_parts(a) ^ near_dedup.odd_parts(b)).view(np.uint64)).sum())
+        assert differing <= len(np.setxor1d(a, b))
+        kept[near_dedup.similar(a, b, 85)].append(near_dedup.near_enough(len(a), len(b), differing, 85))
+    assert all(kept[True]) and sum(kept[False]) < len(kept[False]) / 3
+
+
+def test_texts_alike_but_not_similar_are_hardly_compared(spark):
+    """Made-up copies of one text, each with words of its own in a tenth of the places."""
+    rng = random.Random(11)
+    base = prose(rng, 150).split(" ")
+    texts = [" ".join(f"own{i}x{j}" if rng.random() < 0.1 else w for j, w in enumerate(base)) for i in range(60)]
+    sets = [near_dedup.shingle_set(t) for t in texts]
+    rows = [(i, len(s), near_dedup.odd_parts(s).tolist(), s.view(np.int64).tolist()) for i, s in enumerate(sets)]
+    sketches = spark.createDataFrame(rows, "text_key long, n_shingles long, odd array<long>, rare array<long>")
+    alone = spark.createDataFrame([], "node long, root long")
+    assert not any(near_dedup.similar(a, b, 85) for i, a in enumerate(sets) for b in sets[:i])
+    assert near_dedup.open_pairs(sketches, alone, 85).count() < 60
+
+
 def test_half_sets_keep_every_similar_pair():
     rng = np.random.default_rng(3)
     kept = dropped = 0

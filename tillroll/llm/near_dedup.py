@@ -14,6 +14,11 @@ their shingles in one way, the rare ones first.  Two similar texts then share
 a shingle among the first few of each, and both have enough left from there
 on to be similar.  Texts that meet so and aren't in one component yet are
 compared as well, which finds every link that still joins two components.
+
+In large groups of texts that are alike but not similar enough, nearly all
+pairs meet.  So each text has a bit for each of 256 parts of its shingle set,
+set if the part's size is odd.  Every bit in which two texts differ stands for
+a shingle that only one of them has, and pairs with too many aren't compared.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ SIMILARITY_PERCENT = 85
 TREES = 16
 # Values of a signature, 16 bits each.
 DEPTH = 8
+# Parts of a shingle set that have a bit each, in words of 64.
+PARTS = 256
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, TREES * DEPTH + 1001, dtype=np.uint64))
 _CHUNK = 2048
@@ -54,6 +61,17 @@ def signatures(shingle_hashes: np.ndarray) -> bytes:
     return (mix(low + _SHIFTS) >> np.uint64(48)).astype(">u2").tobytes()
 
 
+def odd_parts(shingle_hashes: np.ndarray) -> np.ndarray:
+    """Which parts of a shingle set have an odd size, as bits of 64-bit integers."""
+    part = (shingle_hashes >> np.uint64(32)) & np.uint64(PARTS - 1)
+    return np.packbits((np.bincount(part.astype(np.int64), minlength=PARTS) & 1).astype(np.uint8)).view(np.int64)
+
+
+def near_enough(size_a, size_b, differing, percent: int):
+    """Whether sets of these sizes can be similar if at least ``differing`` elements are in one of them only."""
+    return differing * (100 + percent) <= (size_a + size_b) * (100 - percent)
+
+
 def common_depth(percent: int) -> int:
     """The longest prefix of two signatures that similar texts share in every other tree."""
     depth = 1
@@ -62,8 +80,11 @@ def common_depth(percent: int) -> int:
     return depth
 
 
-def neighbours(batches, least_depth: int):
-    """Texts next to each other in a sorted tree and the length of their common prefix, at least ``least_depth``."""
+def neighbours(batches, least_depth: int, percent: int | None = None):
+    """Texts next to each other in a sorted tree and the length of their common prefix, at least ``least_depth``.
+
+    With ``percent``, those whose sets can't be that similar are left out.
+    """
     last = None
     for batch in batches:
         table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
@@ -74,6 +95,10 @@ def neighbours(batches, least_depth: int):
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(-1, DEPTH)
         depth = np.logical_and.accumulate(values[1:] == values[:-1], axis=1).sum(axis=1)
         near = (depth >= least_depth) & (tree[1:] == tree[:-1])
+        if percent is not None:
+            size, odd = table["n_shingles"].to_numpy(), np.stack(table["odd"].to_numpy()).view(np.uint64)
+            differing = np.bitwise_count(odd[1:] ^ odd[:-1]).sum(axis=1, dtype=np.int64)
+            near &= near_enough(size[1:], size[:-1], differing, percent)
         a, b = text[:-1][near], text[1:][near]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(depth[near])],
                                          ["a", "b", "depth"])
@@ -137,22 +162,24 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, wi
     ship_package(spark)
     # Exact copies have one text key, so each distinct text counts once.
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
-    # Counts by powers of two order the shingles well enough and are a quarter as large.
-    levels = np.frexp(text_counts(texts, width))[1].astype(np.uint8)
+    # Eighths of a power of two are a quarter as large as counts. They still tell rare shingles from others
+    # when many share a slot and all counts are high.
+    levels = np.rint(8 * np.log2(1.0 + text_counts(texts, width))).astype(np.uint8)
 
     def sketch(batches):
         for batch in batches:
             sets = [shingle_set(t, width) for t in batch["text"]]
             yield pd.DataFrame({"text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
+                                "odd": [odd_parts(s) for s in sets],
                                 "forest": [signatures(s) if len(s) else b"" for s in sets],
                                 "rare": [first_shingles(s, levels, percent).view(np.int64) if len(s) else [] for s in sets]})
 
     sketches = (texts.select("text_key", "text")
-                .mapInPandas(sketch, "text_key long, n_shingles long, forest binary, rare array<long>")
-                .groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_shingles", "forest", "rare")]).checkpoint())
+                .mapInPandas(sketch, "text_key long, n_shingles long, odd array<long>, forest binary, rare array<long>")
+                .groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("n_shingles", "odd", "forest", "rare")]).checkpoint())
     full = sketches.where("n_shingles > 0")
 
-    candidates = forest_pairs(full, common_depth(percent))
+    candidates = forest_pairs(full, common_depth(percent), percent)
     best = (candidates.select(F.explode(F.array("a", "b")).alias("text_key"), "a", "b", "depth")
             .groupBy("text_key").agg(F.max(F.struct("depth", "a", "b")).alias("best")).select("best.a", "best.b").distinct().checkpoint())
     roots = connected_components(confirmed(best, texts, percent, width))
@@ -187,17 +214,18 @@ def rooted(pairs: DataFrame, roots: DataFrame, side: str) -> DataFrame:
             .withColumn(f"root_{side}", F.coalesce(f"root_{side}", side)))
 
 
-def forest_pairs(sketches: DataFrame, least_depth: int) -> DataFrame:
+def forest_pairs(sketches: DataFrame, least_depth: int, percent: int | None = None) -> DataFrame:
     """Neighbours over all trees, with the summed lengths of their common prefixes.
 
+    With ``percent``, those that can't be that similar are left out.
     Neighbours on both sides of a partition's end aren't looked at; the exact
     search covers them.
     """
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
                         lambda i: F.substring(F.col("forest"), i * (2 * DEPTH) + 1, F.lit(2 * DEPTH)))
-    places = sketches.select("text_key", F.posexplode(trees).alias("tree", "signature"))
+    places = sketches.select("text_key", *(["n_shingles", "odd"] if percent is not None else []), F.posexplode(trees).alias("tree", "signature"))
     return (places.repartitionByRange("tree", "signature", "text_key").sortWithinPartitions("tree", "signature", "text_key")
-            .mapInArrow(lambda batches: neighbours(batches, least_depth), "a long, b long, depth long")
+            .mapInArrow(lambda batches: neighbours(batches, least_depth, percent), "a long, b long, depth long")
             .groupBy("a", "b").agg(F.sum("depth").alias("depth")).checkpoint())
 
 
@@ -237,17 +265,19 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int, shor
 
 def open_pairs(sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts from different components that may be similar, by their rarest shingles."""
-    grouped = rooted(sketches.select(F.col("text_key").alias("t"), F.col("n_shingles").alias("n"), "rare"), roots, "t").checkpoint()
+    grouped = rooted(sketches.select(F.col("text_key").alias("t"), F.col("n_shingles").alias("n"), "odd", "rare"), roots, "t").checkpoint()
     # Most shingles are within one component and join nothing; they aren't sent on.
     apart = (grouped.select("root_t", F.explode("rare").alias("shingle"))
              .groupBy("shingle").agg(F.min("root_t").alias("low"), F.max("root_t").alias("high"))
              .where("low < high").select("shingle").checkpoint())
-    places = grouped.select("t", "root_t", "n", F.posexplode("rare").alias("place", "shingle"))
+    places = grouped.select("t", "root_t", "n", "odd", F.posexplode("rare").alias("place", "shingle"))
     meeting = possibly_in(places, apart, "shingle").repartition("shingle")
-    one, two = (meeting.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("t", "root_t", "n", "place")])
+    one, two = (meeting.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("t", "root_t", "n", "odd", "place")])
                 for side in "ab")
     # Similar texts share this part of both sizes; what precedes the first shared shingle is in one text only.
     wanted = F.lit(percent) * (F.col("n_a") + F.col("n_b"))
+    differing = sum(F.bit_count(F.get("odd_a", F.lit(i)).bitwiseXOR(F.get("odd_b", F.lit(i)))) for i in range(PARTS // 64))
     return (one.join(two, "shingle").where("t_a < t_b AND root_t_a <> root_t_b")
+            .where(near_enough(F.col("n_a"), F.col("n_b"), differing, percent))
             .where(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) * (100 + percent) >= wanted)
             .select(F.col("t_a").alias("a"), F.col("t_b").alias("b")).distinct())
